@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorline.functions import json as J
-from sensorline.sources.topics import distinct_positions
+from sensorline.sources.topics import distinct_positions, first_per_position
 
 # Quarantine reasons, in the order the checks are applied.
 REASONS = [
@@ -84,24 +84,21 @@ def device_readings(messages: DataFrame, on_error: str = "reject") -> DataFrame:
     classified = classify_device_messages(
         messages.select("key", "value", "topic", "partition", "offset", "timestamp")
     )
+    reason = F.col("reason")
     if on_error == "fail":
-        classified = classified.withColumn(
-            "reason",
-            F.when(
-                F.col("reason").isNotNull(),
-                F.raise_error(F.concat(F.lit("malformed device reading ("), F.col("reason"), F.lit(") at partition "),
-                                       F.col("partition").cast("string"), F.lit(" offset "), F.col("offset").cast("string"))),
-            ),
+        reason = F.when(
+            reason.isNotNull(),
+            F.raise_error(F.concat(F.lit("malformed device reading ("), reason, F.lit(") at partition "),
+                                   F.col("partition").cast("string"), F.lit(" offset "), F.col("offset").cast("string"))),
         )
     elif on_error != "reject":
         raise ValueError("on_error must be 'reject' or 'fail'")
-    valid = classified.where(F.col("reason").isNull()).select(
-        "topic", "partition", "offset", "key",
-        F.col("timestamp").alias("broker_time"),
-        "deviceId", "temperature", "humidity",
+    reading = F.when(reason.isNull(), F.struct(
+        "key", F.col("timestamp").alias("broker_time"), "deviceId", "temperature", "humidity",
         F.col("reading_ms").alias("timestamp"),
-    )
-    return distinct_positions(valid)
+    ))
+    valid = first_per_position(classified, reading, "_r")
+    return valid.select("topic", "partition", "offset", "_r.*")
 
 
 def device_reading_table(messages: DataFrame) -> DataFrame:
@@ -114,8 +111,9 @@ def quarantine(messages: DataFrame) -> DataFrame:
     classified = classify_device_messages(
         messages.select("key", "value", "topic", "partition", "offset")
     )
-    bad = classified.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "key", "value", "reason")
-    return distinct_positions(bad).select("partition", "offset", "key", "value", "reason")
+    rejected = F.when(F.col("reason").isNotNull(), F.struct("key", "value", "reason"))
+    bad = first_per_position(classified, rejected, "_q")
+    return bad.select("partition", "offset", "_q.*")
 
 
 def sensor_readings(messages: DataFrame) -> DataFrame:

@@ -34,9 +34,20 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Batch read of one captured table."""
-    return spark.read.parquet(table_path(base_dir, name))
+def load(spark: SparkSession, base_dir: str, name: str, rebalance: bool = True) -> DataFrame:
+    """Batch read of one captured table.
+
+    A table stored as a few large row groups yields fewer scan tasks than the
+    cluster has cores, and every later operator in that stage inherits the
+    shortfall. Such a scan is spread round-robin over the default parallelism;
+    a table with enough splits (any large table) is read as it is.
+    """
+    df = spark.read.parquet(table_path(base_dir, name))
+    if rebalance:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def work_dir(spark: SparkSession) -> str:

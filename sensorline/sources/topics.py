@@ -29,6 +29,22 @@ def distinct_positions(df: DataFrame, position: list[str] = POSITION) -> DataFra
     return df.dropDuplicates(position)
 
 
+def first_per_position(df: DataFrame, value, name: str, position: list[str] = POSITION) -> DataFrame:
+    """One row per position holding `value` (a column, null to drop the position).
+
+    Copies of a position are identical, so any non-null copy is the value.
+    Rows whose value is null everywhere are removed after the aggregate; a
+    filter placed there is not pushed below the projection that computes the
+    value, so an expensive value (a parsed payload) is computed once per row.
+    """
+    if df.isStreaming:
+        # Streaming deduplication keeps the seen positions in the state store.
+        g = df.select(*position, value.alias(name)).dropDuplicates(position)
+    else:
+        g = df.groupBy(*position).agg(F.first(value, ignorenulls=True).alias(name))
+    return g.where(F.col(name).isNotNull())
+
+
 def topic_scan(messages: DataFrame) -> DataFrame:
     """Every message of a captured topic exactly once, envelope columns unchanged."""
     return distinct_positions(messages.select(*ENVELOPE_COLUMNS))
@@ -117,11 +133,20 @@ def transaction_status(markers: DataFrame) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, location: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A captured topic as a stream of envelopes from a Parquet file or folder."""
+    """A captured topic as a stream of envelopes from a Parquet file or folder.
+
+    A capture held in one file arrives as one split per micro-batch, so it is
+    spread round-robin over the default parallelism before any parsing.
+    """
+    import os
+
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(_stream_path(location))
+    stream = reader.parquet(_stream_path(location))
+    if os.path.isfile(location):
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
 
 
 def _stream_path(location: str) -> str:
