@@ -166,17 +166,18 @@ def payload_schema_profile(messages: DataFrame) -> DataFrame:
     """Which top-level fields and JSON types occur in the payloads, and since when.
 
     Each object is read as a map from field name to variant, so every field is
-    seen with its JSON type; a repeated name keeps its last value.
+    seen with its JSON type; a repeated name counts once, with its last value.
     """
     m = distinct_positions(messages.select("topic", "partition", "offset", "timestamp", "value"))
     staged = m.withColumn("_t", J.utf8_text(F.col("value")))
     valid = staged.where(
         J.is_json_object(F.col("_t")) & J.only_whitespace_after_value(F.col("_t"))
     )
-    fields = valid.select(
-        "timestamp",
-        F.explode(F.from_json(F.col("_t"), "map<string, variant>", {**J.STRICT, "mode": "FAILFAST"})).alias("field_name", "v"),
-    )
+    entries = F.map_entries(F.from_json(F.col("_t"), "map<string, variant>", {**J.STRICT, "mode": "FAILFAST"}))
+    # A name written twice keeps only its last occurrence.
+    last = F.filter(entries, lambda e, i: ~F.exists(
+        F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(0))), lambda x: x["key"] == e["key"]))
+    fields = valid.select("timestamp", F.inline(last).alias("field_name", "v"))
     typed = fields.select(
         "timestamp", "field_name",
         F.regexp_extract(J.variant_type(F.col("v")), r"^([A-Z]+)", 1).alias("_vt"),
