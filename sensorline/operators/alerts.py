@@ -33,10 +33,10 @@ def processing_clock(clock_ms: int | None) -> Column:
 
 
 def processed_readings(readings: DataFrame, clock_ms: int | None = REPLAY_CLOCK_MS,
-                       threshold: float = ALERT_THRESHOLD) -> DataFrame:
-    """Device readings as processed records, one per reading, source position kept."""
+                       threshold: float = ALERT_THRESHOLD, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Device readings as processed records, one per reading, source position (and `keep` columns) kept."""
     return readings.select(
-        "partition", "offset",
+        "partition", "offset", *keep,
         F.col("deviceId").alias("originalDeviceId"),
         F.col("temperature").cast("float").alias("readingTemperature"),
         F.col("humidity").cast("float").alias("readingHumidity"),
