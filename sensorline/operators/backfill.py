@@ -42,14 +42,15 @@ def processed_for_range(messages: DataFrame, start: datetime, end: datetime,
 def replace_range(spark: SparkSession, table: str, messages: DataFrame, start: datetime, end: datetime,
                   staging: str, clock_ms: int | None = alerts.REPLAY_CLOCK_MS) -> None:
     """Replace the rows of [start, end) in the processed table at `table` (partitioned by broker_day)."""
-    import os
     from datetime import timedelta, timezone
 
+    from sensorline.functions import fs
+
     new = processed_for_range(messages, start, end, clock_ms)
     first, last = (t.astimezone(timezone.utc).date() for t in (start, end))
     days = [first + timedelta(days=i) for i in range((last - first).days + 1)]  # UTC days the range touches
     cols = PROCESSED_COLUMNS + ["broker_time", "broker_day"]
-    if os.path.isdir(table):
+    if fs.exists(spark, table):
         old = spark.read.parquet(table).where(F.col("broker_day").isin(days)).where(
             ~_in_range(F.col("broker_time"), start, end)
         ).select(*cols)

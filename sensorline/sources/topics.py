@@ -138,24 +138,26 @@ def stream_table(spark: SparkSession, location: str, schema, max_files_per_trigg
     A capture held in one file arrives as one split per micro-batch, so it is
     spread round-robin over the default parallelism before any parsing.
     """
-    import os
-
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(_stream_path(location))
-    if os.path.isfile(location):
+    single_file = _is_file(spark, location)
+    stream = reader.parquet(_glob_of(location) if single_file else location)
+    if single_file:
         stream = stream.repartition(spark.sparkContext.defaultParallelism)
     return stream
 
 
-def _stream_path(location: str) -> str:
-    # The file source lists folders; a single Parquet file is addressed by a glob of itself.
-    import os
+def _is_file(spark: SparkSession, location: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(path) and fs.getFileStatus(path).isFile())
 
-    if os.path.isfile(location):
-        return location[:-1] + "[" + location[-1] + "]"
-    return location
+
+def _glob_of(location: str) -> str:
+    # The file source lists folders; a single Parquet file is addressed by a glob of itself.
+    return location[:-1] + "[" + location[-1] + "]"
 
 
 def kafka_source_options(bootstrap: str, topic: str, committed_only: bool = False, starting: str = "earliest") -> dict[str, str]:
