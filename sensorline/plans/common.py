@@ -22,15 +22,15 @@ def tx(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
 
 
 def devices(spark: SparkSession, base: str) -> DataFrame:
-    return load(spark, base, "devices")
+    return load(spark, base, "devices", rebalance=False)
 
 
 def sites(spark: SparkSession, base: str) -> DataFrame:
-    return load(spark, base, "sites")
+    return load(spark, base, "sites", rebalance=False)
 
 
 def tickets(spark: SparkSession, base: str) -> DataFrame:
-    return load(spark, base, "maintenance_log")
+    return load(spark, base, "maintenance_log", rebalance=False)
 
 
 def send_log(spark: SparkSession, base: str) -> DataFrame:
