@@ -9,46 +9,57 @@ from sensorline.plans.common import devices, readings, sites, tickets
 
 
 def daily_site_alert_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Daily alert rate per site, unknown sites counted as 'unassigned'."""
     return registry.daily_site_alert_rate(readings(spark, base), devices(spark, base), sites(spark, base))
 
 
 def site_model_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Alert counts by site and model with per-site subtotals and a grand total."""
     return registry.site_model_rollup(readings(spark, base), devices(spark, base))
 
 
 def firmware_alert_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Alert rates and temperature levels per firmware version."""
     return registry.firmware_alert_rate(readings(spark, base), devices(spark, base))
 
 
 def site_hour_of_day_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Mean and max temperature per site and local hour of day (site time zone)."""
     return registry.site_hour_of_day_profile(readings(spark, base), devices(spark, base), sites(spark, base))
 
 
 def temperature_quantiles_per_site(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile temperature per site."""
     return registry.temperature_quantiles_per_site(readings(spark, base), devices(spark, base))
 
 
 def top_hot_readings_per_site(spark: SparkSession, base: str) -> DataFrame:
+    """The ten hottest readings of each site."""
     return registry.top_hot_readings_per_site(readings(spark, base), devices(spark, base))
 
 
 def retired_device_traffic(spark: SparkSession, base: str) -> DataFrame:
+    """Readings that reached the broker after their device was retired."""
     return registry.retired_device_traffic(readings(spark, base), devices(spark, base))
 
 
 def unknown_devices(spark: SparkSession, base: str) -> DataFrame:
+    """Device ids sending readings that are missing from the registry, with a near match."""
     return registry.unknown_devices(readings(spark, base), devices(spark, base))
 
 
 def silent_devices(spark: SparkSession, base: str) -> DataFrame:
+    """Registered, unretired devices with no valid reading in the capture."""
     return registry.silent_devices(readings(spark, base), devices(spark, base))
 
 
 def pre_fault_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Each fault ticket with a summary of its device's readings in the 24 hours before."""
     return registry.pre_fault_readings(readings(spark, base), tickets(spark, base))
 
 
 def mean_time_between_faults(spark: SparkSession, base: str) -> DataFrame:
+    """Mean hours between consecutive fault tickets of a device, per model."""
     from sensorline.operators.maintenance import mean_time_between_faults as mtbf
 
     return mtbf(tickets(spark, base), devices(spark, base))
@@ -65,6 +76,7 @@ FROM i WHERE h IS NOT NULL GROUP BY 1
 
 
 def ticket_resolution_times(spark: SparkSession, base: str) -> DataFrame:
+    """Open, inconsistent and closed tickets per fault code with median and max hours to close."""
     from sensorline.operators.maintenance import ticket_resolution_times as trt
 
     return trt(tickets(spark, base))
@@ -81,6 +93,7 @@ FROM t GROUP BY 1
 
 
 def open_ticket_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """Daily backlog of open maintenance tickets."""
     from sensorline.operators.maintenance import open_ticket_backlog as otb
 
     return otb(tickets(spark, base))

@@ -9,6 +9,7 @@ from sensorline.plans.common import raw, send_log
 
 
 def send_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Acknowledged sends missing from the topic or holding another key there."""
     return delivery.send_reconciliation(send_log(spark, base), raw(spark, base))
 
 
@@ -25,6 +26,7 @@ WHERE m."offset" IS NULL OR r.reported_key IS DISTINCT FROM m.topic_key
 
 
 def delivery_error_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Failed send attempts per producer host, hour and normalised error kind."""
     return delivery.delivery_error_summary(send_log(spark, base))
 
 
@@ -38,6 +40,7 @@ FROM f GROUP BY 1, 2, 3
 
 
 def producer_daily_health(spark: SparkSession, base: str) -> DataFrame:
+    """Daily send health per producer: attempts, failures, retries, acknowledgement latency."""
     return delivery.producer_daily_health(send_log(spark, base))
 
 
@@ -53,4 +56,5 @@ FROM s GROUP BY 1, 2
 
 
 def send_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate acknowledgement-latency percentiles per producer host."""
     return delivery.send_latency_quantiles(send_log(spark, base))

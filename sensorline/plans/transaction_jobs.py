@@ -49,6 +49,7 @@ def atomic_publish_frame(spark: SparkSession, base: str) -> DataFrame:
 
 
 def transaction_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Transactions and messages per producer and outcome, open ones included."""
     return transactions.transaction_outcomes(*tx(spark, base))
 
 
@@ -65,6 +66,7 @@ FROM t GROUP BY 1, 2
 
 
 def transaction_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Size and duration of each ended transaction."""
     return transactions.transaction_sizes(*tx(spark, base))
 
 
@@ -79,6 +81,7 @@ FROM e LEFT JOIN m ON e.txn_id = m.txn_id
 
 
 def aborted_leakage(spark: SparkSession, base: str) -> DataFrame:
+    """Messages a reader ignoring transactions would wrongly see."""
     return transactions.aborted_leakage(*tx(spark, base))
 
 
@@ -92,6 +95,7 @@ WHERE m.txn_id IS NOT NULL AND (st.outcome IS NULL OR st.outcome <> 'COMMIT')
 
 
 def open_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Transactions still open at the end of the capture."""
     return transactions.open_transactions(*tx(spark, base))
 
 
@@ -103,6 +107,7 @@ FROM tx_messages WHERE txn_id IS NOT NULL AND txn_id NOT IN (SELECT txn_id FROM
 
 
 def aborted_resends(spark: SparkSession, base: str) -> DataFrame:
+    """For each aborted message, the committed resend of the same payload, if any."""
     return transactions.aborted_resends(*tx(spark, base))
 
 
