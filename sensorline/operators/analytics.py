@@ -142,22 +142,25 @@ def temperature_zscore_anomalies(readings: DataFrame, threshold: float = 4.0, mi
 def clock_skew_estimate(readings: DataFrame) -> DataFrame:
     """Per device: median, range and sign of (broker time - device time) in ms.
 
-    The exact median uses Spark's percentile aggregate, whose buffer is a
-    count per distinct lag value and merges map-side.
+    The exact median counts lag values per (device, value) across the cluster,
+    so a device with a large share of the readings is never gathered into one task.
     """
     from sensorline.functions.time import epoch_ms
+    from sensorline.operators.quantiles import exact_median
 
     s = readings.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull()).select(
         F.col("deviceId").alias("device_id"),
         (epoch_ms(F.col("broker_time")) - F.col("timestamp")).alias("d"),
     )
-    return s.groupBy("device_id").agg(
+    stats = s.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.percentile("d", 0.5).alias("median_lag_ms"),
         F.min("d").alias("min_lag_ms"),
         F.max("d").alias("max_lag_ms"),
         F.sum((F.col("d") < 0).cast("long")).alias("ahead_readings"),
     )
+    med = exact_median(s, ["device_id"], "d", "median_lag_ms")
+    return stats.join(med, on="device_id", how="inner").select(
+        "device_id", "readings", "median_lag_ms", "min_lag_ms", "max_lag_ms", "ahead_readings")
 
 
 def event_lag_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:

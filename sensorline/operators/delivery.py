@@ -67,23 +67,29 @@ def compacted_topic(messages: DataFrame) -> DataFrame:
 def retry_duplicates(messages: DataFrame, within_ms: int = 60_000) -> DataFrame:
     """Retry copies: the same key and payload again in the same partition within a minute.
 
-    Copies of one payload are ordered by offset within (partition, key, value);
-    because broker time grows with offset in a partition, the nearest earlier
-    copy is the only candidate for the greatest earlier offset in the window.
+    Copies of one payload are ordered by offset within (partition, key, value)
+    and broker-time buckets as wide as the retry window; each bucket also holds
+    the previous bucket's copies as context, so a payload repeated all day is
+    ordered one bucket at a time. Broker time grows with offset in a partition,
+    so the nearest earlier copy is the only candidate for the greatest earlier
+    offset inside the window.
     """
     m = distinct_positions(
         messages.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
             "topic", "partition", "offset", "timestamp", "key", "value"
         )
-    )
-    w = Window.partitionBy("topic", "partition", "key", "value").orderBy("offset")
-    prev = m.select(
-        "partition", "offset", "timestamp",
+    ).withColumn("_b", F.floor(F.unix_micros("timestamp") / F.lit(within_ms * 1000)).cast("long"))
+    own = m.withColumn("_own", F.lit(True))
+    context = m.withColumn("_b", F.col("_b") + 1).withColumn("_own", F.lit(False))
+    w = Window.partitionBy("topic", "partition", "key", "value", "_b").orderBy("offset")
+    prev = own.unionByName(context).select(
+        "partition", "offset", "timestamp", "_own",
         F.lag("offset").over(w).alias("original_offset"),
         F.lag("timestamp").over(w).alias("_pt"),
-    )
+    ).where("_own")
     delay = ms_between(F.col("timestamp"), F.col("_pt"))
-    return prev.where(F.col("original_offset").isNotNull() & (F.unix_micros("timestamp") - F.unix_micros("_pt") <= within_ms * 1000)).select(
+    close = F.unix_micros("timestamp") - F.unix_micros("_pt") <= within_ms * 1000
+    return prev.where(F.col("original_offset").isNotNull() & close).select(
         "partition", "offset", "original_offset", delay.alias("delay_ms")
     )
 

@@ -74,12 +74,13 @@ def classify_device_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def device_readings(messages: DataFrame, on_error: str = "reject") -> DataFrame:
+def device_readings(messages: DataFrame, on_error: str = "reject", dedup_horizon: str | None = None) -> DataFrame:
     """Valid device readings, one per message position, with the envelope kept.
 
     Columns: topic, partition, offset, key, broker_time, deviceId, temperature,
     humidity, timestamp (epoch ms). on_error="fail" stops the job at the first
-    malformed message instead of setting it aside.
+    malformed message instead of setting it aside. For a stream, dedup_horizon
+    (e.g. "1 hour") bounds the deduplication state by broker time.
     """
     classified = classify_device_messages(
         messages.select("key", "value", "topic", "partition", "offset", "timestamp")
@@ -97,7 +98,7 @@ def device_readings(messages: DataFrame, on_error: str = "reject") -> DataFrame:
         "key", F.col("timestamp").alias("broker_time"), "deviceId", "temperature", "humidity",
         F.col("reading_ms").alias("timestamp"),
     ))
-    valid = first_per_position(classified, reading, "_r")
+    valid = first_per_position(classified, reading, "_r", dedup_horizon=dedup_horizon)
     return valid.select("topic", "partition", "offset", "_r.*")
 
 

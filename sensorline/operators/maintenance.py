@@ -39,13 +39,19 @@ def ticket_resolution_times(tickets: DataFrame) -> DataFrame:
     t = tickets.withColumn("_s", state).withColumn(
         "_h", F.when(F.col("_s") == "closed", _hours_between(F.col("closed_at"), F.col("opened_at")))
     )
-    return t.groupBy("fault_code").agg(
+    from sensorline.operators.quantiles import exact_median
+
+    # A null fault code is a group of its own; a stand-in key keeps it through the joins.
+    keyed = t.withColumn("_k", F.coalesce(F.col("fault_code"), F.lit("\u0000null")))
+    counts = keyed.groupBy("_k", "fault_code").agg(
         F.sum((F.col("_s") == "open").cast("long")).alias("open_tickets"),
         F.sum((F.col("_s") == "invalid").cast("long")).alias("invalid_tickets"),
         F.sum((F.col("_s") == "closed").cast("long")).alias("closed_tickets"),
-        F.percentile("_h", 0.5).alias("median_hours"),
         F.max("_h").alias("max_hours"),
     )
+    med = exact_median(keyed, ["_k"], "_h", "median_hours", range_width=24.0 * 7)
+    return counts.join(med, on="_k", how="left").select(
+        "fault_code", "open_tickets", "invalid_tickets", "closed_tickets", "median_hours", "max_hours")
 
 
 def open_ticket_backlog(tickets: DataFrame) -> DataFrame:

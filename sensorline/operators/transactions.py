@@ -79,21 +79,26 @@ def open_transactions(messages: DataFrame, markers: DataFrame) -> DataFrame:
 
 
 def aborted_resends(messages: DataFrame, markers: DataFrame) -> DataFrame:
-    """For each aborted message, the earliest later committed message with the same key and value."""
+    """For each aborted message, the earliest later committed message with the same key and value.
+
+    Aborted and committed messages of one payload are ordered together by
+    (broker time, partition, offset); each aborted row takes the first
+    committed row after it. No pairs are formed, so a payload written many
+    times costs one sort of its rows.
+    """
+    from pyspark.sql import Window
+
     aborted_ids = markers.where(F.col("marker") == "ABORT").select("txn_id").distinct()
     aborted = messages.join(aborted_ids, on="txn_id", how="left_semi").select(
-        "partition", "offset", "txn_id", "timestamp", "key", "value",
-        F.xxhash64("key", "value").alias("_h"),
-    )
+        "partition", "offset", "txn_id", "timestamp", "key", "value", F.lit(True).alias("_aborted"))
     committed = read_committed(messages, markers).select(
-        F.col("partition").alias("_cp"), F.col("offset").alias("_co"), F.col("timestamp").alias("_ct"),
-        F.col("key").alias("_ck"), F.col("value").alias("_cv"), F.xxhash64("key", "value").alias("_h"),
-    )
-    later = (F.struct(F.col("_ct"), F.col("_cp"), F.col("_co"))
-             > F.struct(F.col("timestamp"), F.col("partition"), F.col("offset")))
-    same = F.col("key").eqNullSafe(F.col("_ck")) & F.col("value").eqNullSafe(F.col("_cv"))
-    j = aborted.join(committed, on=[aborted["_h"] == committed["_h"]], how="left")
-    j = j.withColumn("_match", F.when(same & later, F.struct("_ct", "_cp", "_co")))
-    g = j.groupBy("partition", "offset", "txn_id").agg(F.min("_match").alias("_m"))
-    return g.select("partition", "offset", "txn_id", F.col("_m._cp").alias("resent_partition"),
-                    F.col("_m._co").alias("resent_offset"))
+        "partition", "offset", "txn_id", "timestamp", "key", "value", F.lit(False).alias("_aborted"))
+    both = aborted.unionByName(committed).withColumn("_kn", F.col("key").isNull()).withColumn(
+        "_vn", F.col("value").isNull())
+    w = (Window.partitionBy("_kn", "key", "_vn", "value").orderBy("timestamp", "partition", "offset")
+         .rowsBetween(1, Window.unboundedFollowing))
+    nxt = F.first(F.when(~F.col("_aborted"), F.struct(F.col("partition").alias("p"), F.col("offset").alias("o"))),
+                  ignorenulls=True).over(w)
+    found = both.withColumn("_next", nxt).where("_aborted")
+    return found.select("partition", "offset", "txn_id", F.col("_next.p").alias("resent_partition"),
+                        F.col("_next.o").alias("resent_offset"))

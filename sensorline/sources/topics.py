@@ -29,7 +29,8 @@ def distinct_positions(df: DataFrame, position: list[str] = POSITION) -> DataFra
     return df.dropDuplicates(position)
 
 
-def first_per_position(df: DataFrame, value, name: str, position: list[str] = POSITION) -> DataFrame:
+def first_per_position(df: DataFrame, value, name: str, position: list[str] = POSITION,
+                       dedup_horizon: str | None = None) -> DataFrame:
     """One row per position holding `value` (a column, null to drop the position).
 
     Copies of a position are identical, so any non-null copy is the value.
@@ -37,8 +38,12 @@ def first_per_position(df: DataFrame, value, name: str, position: list[str] = PO
     filter placed there is not pushed below the projection that computes the
     value, so an expensive value (a parsed payload) is computed once per row.
     """
-    if df.isStreaming:
-        # Streaming deduplication keeps the seen positions in the state store.
+    if df.isStreaming and dedup_horizon:
+        # State bounded by broker time: copies arriving more than the horizon apart are not matched.
+        g = (df.select(*position, "timestamp", value.alias(name)).withWatermark("timestamp", dedup_horizon)
+             .dropDuplicatesWithinWatermark(position).drop("timestamp"))
+    elif df.isStreaming:
+        # Streaming deduplication keeps every seen position in the state store.
         g = df.select(*position, value.alias(name)).dropDuplicates(position)
     else:
         g = df.groupBy(*position).agg(F.first(value, ignorenulls=True).alias(name))
