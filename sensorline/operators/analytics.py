@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorline.functions.time import (
-    MS_PER_DAY, MS_PER_HOUR, MS_PER_MINUTE, floor_ms, trunc_ts_of_ms, utc_day_of_ms,
+    MS_PER_DAY, MS_PER_HOUR, MS_PER_MINUTE, floor_ms, trunc_ts_of_ms, utc_day_of_ms, utc_day_of_ts,
 )
 from sensorline.operators.alerts import is_alert
 from sensorline.operators.sequences import READING_ORDER, device_series
@@ -61,7 +61,7 @@ def minute_downsample(readings: DataFrame) -> DataFrame:
 
 def write_minute_downsample(downsampled: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store the downsampled table partitioned by UTC day."""
-    (downsampled.withColumn("day", F.to_date(F.col("minute")))
+    (downsampled.withColumn("day", utc_day_of_ts(F.col("minute")))
      .write.mode(mode).partitionBy("day").parquet(path))
 
 
