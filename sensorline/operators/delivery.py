@@ -181,6 +181,17 @@ def _mg_partition(counters: int):
     return run
 
 
+def summarise_keys(devices: DataFrame, counters: int) -> DataFrame:
+    """Per-task Misra-Gries summaries of the `device` column (at most `counters` rows per task)."""
+    return devices.mapInPandas(_mg_partition(counters), "device string, estimated_messages long")
+
+
+def merge_key_summaries(summaries: DataFrame, counters: int) -> DataFrame:
+    """Merge summaries: sum per key, then cut once more to `counters` keys (bounded input)."""
+    merged = summaries.groupBy("device").agg(F.sum("estimated_messages").alias("estimated_messages"))
+    return merged.coalesce(1).mapInPandas(lambda it: _mg_finish(it, counters), "device string, estimated_messages long")
+
+
 def approx_heavy_hitters(messages: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:
     """Keys carrying at least `share` of the keyed messages, from bounded-size summaries.
 
@@ -194,13 +205,7 @@ def approx_heavy_hitters(messages: DataFrame, share: float = 0.01, counters: int
     m = dp(messages.where(F.col("key").isNotNull()).select("topic", "partition", "offset", "key")).select(
         F.col("key").cast("string").alias("device")
     )
-    schema = "device string, estimated_messages long"
-    partial = m.mapInPandas(_mg_partition(counters), schema)
-    # Merge: sum per key over all partial summaries, then cut once more to `counters` keys.
-    merged = partial.groupBy("device").agg(F.sum("estimated_messages").alias("estimated_messages"))
-    merged = merged.coalesce(1).mapInPandas(
-        lambda it: _mg_finish(it, counters), schema
-    )
+    merged = merge_key_summaries(summarise_keys(m, counters), counters)
     total = m.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
     return merged.withColumn("_one", F.lit(1)).join(F.broadcast(total), on="_one").where(
         F.col("estimated_messages") >= F.col("_n") * (0.75 * share)
