@@ -42,9 +42,9 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small file."""
+    """Create a small file; an existing file is never replaced."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:

@@ -59,7 +59,7 @@ def minute_downsample(readings: DataFrame) -> DataFrame:
     )
 
 
-def write_minute_downsample(downsampled: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_minute_downsample(downsampled: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store the downsampled table partitioned by UTC day."""
     (downsampled.withColumn("day", utc_day_of_ts(F.col("minute")))
      .write.mode(mode).partitionBy("day").parquet(path))

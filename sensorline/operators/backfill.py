@@ -1,11 +1,12 @@
 """Recompute alert records for a broker-time range and replace exactly that range in a table.
 
-The processed table is stored partitioned by broker day. A backfill rewrites
-only the days the range touches: rows of those days outside the range are
-carried over unchanged, rows inside it are recomputed. The new day folders
-are staged first and then swapped in with a dynamic partition overwrite, so
-the job never reads and overwrites the same files at once, and running it
-twice gives the same table.
+The processed table is stored by broker day, each day in numbered versions
+(`broker_day=D/version=N`). A backfill writes a new version of only the days
+the range touches: rows of those days outside the range are carried over
+unchanged and rows inside it are recomputed. Readers take the highest version
+of each day, so rows outside the range never change, a repeated backfill gives
+the same content, and no existing file is overwritten or removed: superseded
+versions stay in place until the owner's retention removes them.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from sensorline.operators import alerts, ingest
 
 PROCESSED_COLUMNS = ["partition", "offset", "originalDeviceId", "readingTemperature", "readingHumidity",
                      "originalTimestamp", "processedTimestamp", "alertStatus"]
+STORED_COLUMNS = PROCESSED_COLUMNS + ["broker_time", "broker_day", "version"]
 
 
 def _in_range(ts, start: datetime, end: datetime):
@@ -39,34 +41,38 @@ def processed_for_range(messages: DataFrame, start: datetime, end: datetime,
     return processed.withColumn("broker_day", utc_day_of_ts(F.col("broker_time")))
 
 
+def write_processed(processed_with_time: DataFrame, table: str) -> None:
+    """First load of the processed table: version 0 of every broker day."""
+    (processed_with_time.withColumn("version", F.lit(0)).select(*STORED_COLUMNS)
+     .write.mode("errorifexists").partitionBy("broker_day", "version").parquet(table))
+
+
+def read_processed(spark: SparkSession, table: str) -> DataFrame:
+    """The current processed table: the highest version of each broker day."""
+    t = spark.read.parquet(table)
+    current = t.groupBy("broker_day").agg(F.max("version").alias("version"))
+    # One row per stored day: bounded by the table's time span.
+    return t.join(F.broadcast(current), on=["broker_day", "version"], how="left_semi")
+
+
 def replace_range(spark: SparkSession, table: str, messages: DataFrame, start: datetime, end: datetime,
-                  staging: str, clock_ms: int | None = alerts.REPLAY_CLOCK_MS) -> None:
-    """Replace the rows of [start, end) in the processed table at `table` (partitioned by broker_day)."""
+                  clock_ms: int | None = alerts.REPLAY_CLOCK_MS) -> None:
+    """Replace the rows of [start, end) in the processed table at `table` with recomputed ones."""
     from datetime import timedelta, timezone
 
     from sensorline.functions import fs
 
-    new = processed_for_range(messages, start, end, clock_ms)
     first, last = (t.astimezone(timezone.utc).date() for t in (start, end))
     days = [first + timedelta(days=i) for i in range((last - first).days + 1)]  # UTC days the range touches
-    cols = PROCESSED_COLUMNS + ["broker_time", "broker_day"]
+    new = processed_for_range(messages, start, end, clock_ms)
     if fs.exists(spark, table):
-        old = spark.read.parquet(table).where(F.col("broker_day").isin(days)).where(
-            ~_in_range(F.col("broker_time"), start, end)
-        ).select(*cols)
-        combined = old.unionByName(new.select(*cols))
+        stored = spark.read.parquet(table)
+        next_version = (stored.agg(F.max("version")).first()[0] or 0) + 1
+        kept = read_processed(spark, table).where(F.col("broker_day").isin(days)).where(
+            ~_in_range(F.col("broker_time"), start, end))
+        combined = kept.select(*PROCESSED_COLUMNS, "broker_time", "broker_day").unionByName(
+            new.select(*PROCESSED_COLUMNS, "broker_time", "broker_day"))
     else:
-        combined = new.select(*cols)
-    combined.write.mode("overwrite").partitionBy("broker_day").parquet(staging)
-    staged = spark.read.parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.select(*cols).write.mode("overwrite").partitionBy("broker_day").parquet(table)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-def write_processed(processed_with_time: DataFrame, table: str) -> None:
-    """First load of the processed table, partitioned by broker day."""
-    processed_with_time.write.mode("overwrite").partitionBy("broker_day").parquet(table)
+        next_version, combined = 0, new
+    (combined.withColumn("version", F.lit(next_version)).select(*STORED_COLUMNS)
+     .write.mode("append").partitionBy("broker_day", "version").parquet(table))

@@ -9,7 +9,7 @@ from sensorline.functions.time import utc_day_of_ts
 from sensorline.operators import ingest
 
 
-def write_ingest(messages: DataFrame, readings_path: str, quarantine_path: str, mode: str = "overwrite") -> None:
+def write_ingest(messages: DataFrame, readings_path: str, quarantine_path: str, mode: str = "errorifexists") -> None:
     """Write the typed readings table and the quarantine, both partitioned by broker day."""
     readings = ingest.device_readings(messages)
     readings.withColumn("broker_day", utc_day_of_ts(F.col("broker_time"))).write.mode(mode).partitionBy(
@@ -18,7 +18,7 @@ def write_ingest(messages: DataFrame, readings_path: str, quarantine_path: str,
     bad.write.mode(mode).parquet(quarantine_path)
 
 
-def write_late_readings(split: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_late_readings(split: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Side table of the readings a late-data split marked late."""
     split.where("late").write.mode(mode).parquet(path)
 

@@ -26,8 +26,8 @@ def test_replace_range_is_idempotent_and_local(spark, sf_mid, tmp_path):
     backfill.write_processed(backfill.processed_for_range(raw, lo, hi, clock_ms=1), table)
     start, end = datetime(2025, 3, 10, 6, tzinfo=timezone.utc), datetime(2025, 3, 12, 18, tzinfo=timezone.utc)
     for run in range(2):
-        backfill.replace_range(spark, table, raw, start, end, str(tmp_path / f"stage{run}"), clock_ms=2)
-        t = spark.read.parquet(table)
+        backfill.replace_range(spark, table, raw, start, end, clock_ms=2)
+        t = backfill.read_processed(spark, table)
         inside = t.where((t.broker_time >= start) & (t.broker_time < end))
         outside = t.where((t.broker_time < start) | (t.broker_time >= end))
         assert inside.where("processedTimestamp != 2").count() == 0
