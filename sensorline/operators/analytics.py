@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorline.functions.time import (
-    MS_PER_DAY, MS_PER_HOUR, MS_PER_MINUTE, floor_ms, trunc_ts_of_ms, utc_day_of_ms, utc_day_of_ts,
+    MS_PER_HOUR, MS_PER_MINUTE, floor_ms, trunc_ts_of_ms, utc_day_of_ms, utc_day_of_ts,
 )
 from sensorline.operators.alerts import is_alert
 from sensorline.operators.sequences import READING_ORDER, device_series

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorline.functions.kernels import ship_by_value
-
-from sensorline.functions.time import MS_PER_HOUR, epoch_ms, ms_between, trunc_ts, utc_day_of_ts
+from sensorline.functions.time import MS_PER_HOUR, ms_between, trunc_ts, utc_day_of_ts
 from sensorline.operators.sequences import with_neighbours
 from sensorline.sources.topics import distinct_positions
 

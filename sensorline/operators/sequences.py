@@ -9,14 +9,10 @@ whose own window per key is bounded by the time span, not by the data volume.
 
 from __future__ import annotations
 
-from functools import reduce
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorline.functions.kernels import ship_by_value
-
 from sensorline.functions.time import MS_PER_DAY, MS_PER_HOUR, floor_ms, utc_day_of_ms
 from sensorline.operators.alerts import alert_status, is_alert
 
