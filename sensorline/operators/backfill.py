@@ -41,6 +41,11 @@ def processed_for_range(messages: DataFrame, start: datetime, end: datetime,
     return processed.withColumn("broker_day", utc_day_of_ts(F.col("broker_time")))
 
 
+def quarantine_for_range(messages: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Malformed messages of the range, each with its reason, for the quarantine."""
+    return ingest.quarantine(range_messages(messages, start, end))
+
+
 def write_processed(processed_with_time: DataFrame, table: str) -> None:
     """First load of the processed table: version 0 of every broker day."""
     (processed_with_time.withColumn("version", F.lit(0)).select(*STORED_COLUMNS)

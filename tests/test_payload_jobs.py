@@ -117,6 +117,8 @@ def test_results_feed_drain_and_resume(spark, base, tmp_path):
     assert_rows_equal([tuple(r) for r in first], expected, ["partition", "offset", "line"], ["partition", "offset"], label="feed")
     again = stream_jobs.results_feed_drain(spark, base, sink, ckpt).collect()
     assert again == []
+    bad = spark.read.parquet(sink + "-undecodable").count()
+    assert bad + len(expected) == len(brute_tables.distinct_messages(base))
 
 
 def test_sensor_ingest_and_feeds(spark, base):
