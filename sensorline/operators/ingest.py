@@ -26,14 +26,26 @@ REASONS = [
     "missing_temperature",
 ]
 
-# deviceId is read as a variant so that a number or object is not silently turned into text.
-DEVICE_PARSE_DDL = "deviceId variant, temperature float, humidity float, timestamp bigint"
+# Spark writes a non-string JSON value read into a string field as its JSON text, which always
+# starts like a number, a literal, an object or an array. Only such ids are parsed a second time,
+# with deviceId as a variant, to learn whether the payload held a string.
+DEVICE_PARSE_DDL = "deviceId string, temperature float, humidity float, timestamp bigint"
+DEVICE_ID_VARIANT_DDL = "deviceId variant"
+MAYBE_NOT_STRING = r"^(-|[0-9]|true$|false$|null$|\{|\[)"
 DEVICE_LOOSE_DDL = "deviceId string, temperature string, humidity string, timestamp string"
 SENSOR_PARSE_DDL = "sensor_id variant, timestamp double, temperature double, humidity double"
 
 
+def _device_id_is_string(text: Column, parsed: Column) -> Column:
+    """False when the payload's deviceId is present and neither a string nor null."""
+    dev = parsed["deviceId"]
+    recheck = J.parse_with_corrupt(text, DEVICE_ID_VARIANT_DDL)["deviceId"]
+    return F.when(dev.isNull() | ~dev.rlike(MAYBE_NOT_STRING), F.lit(True)).otherwise(
+        J.variant_type(recheck).isin("STRING", "VOID"))
+
+
 def _device_reason(value: Column, text: Column, parsed: Column) -> Column:
-    device_bad = parsed["deviceId"].isNotNull() & ~J.variant_type(parsed["deviceId"]).isin("STRING", "VOID")
+    device_bad = ~_device_id_is_string(text, parsed)
     # Only for records the typed parse rejected: was it an object with a wrong field type,
     # some other JSON value, or no JSON at all?
     loose = J.parse_with_corrupt(text, DEVICE_LOOSE_DDL)
@@ -66,7 +78,7 @@ def classify_device_messages(messages: DataFrame) -> DataFrame:
     reason = _device_reason(F.col("value"), F.col("value").cast("string"), p)
     return staged.select(
         *[c for c in messages.columns],
-        F.when(J.variant_is_string(p["deviceId"]), F.variant_get(p["deviceId"], "$", "string")).alias("deviceId"),
+        p["deviceId"].alias("deviceId"),
         p["temperature"].alias("temperature"),
         p["humidity"].alias("humidity"),
         p["timestamp"].alias("reading_ms"),
