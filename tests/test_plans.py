@@ -39,3 +39,21 @@ def test_kafka_options():
     assert src["startingOffsets"] == "earliest" and src["kafka.isolation.level"] == "read_committed"
     sink = kafka_sink_options("broker:9092", "iot-processed-data")
     assert sink["kafka.acks"] == "all" and sink["kafka.retries"] == "5"
+
+
+def test_per_device_windows_are_bucketed(spark, sf_small):
+    for job in (reading_jobs.alert_transitions, reading_jobs.alert_episodes, reading_jobs.time_in_alert,
+                reading_jobs.reading_gaps, reading_jobs.alert_storms):
+        text = plan_text(job(spark, sf_small))
+        for spec in text.split("windowspecdefinition(")[1:]:
+            head = spec.split(",")[0]
+            assert head.startswith("device_id"), head
+            assert "_bucket" in spec.split("specifiedwindowframe")[0] or "_b#" in spec.split("specifiedwindowframe")[0]
+
+
+def test_partition_level_orderings_are_split_by_offset_range(spark, sf_small):
+    for job in (reading_jobs.late_reading_split, reading_jobs.out_of_order_readings):
+        text = plan_text(job(spark, sf_small))
+        windows = text.split("windowspecdefinition(")[1:]
+        assert windows
+        assert any("_bucket" in w.split("specifiedwindowframe")[0] for w in windows)
