@@ -158,21 +158,35 @@ def sensor_readings(messages: DataFrame) -> DataFrame:
 
 
 def schemaless_readback(messages: DataFrame) -> DataFrame:
-    """Position, key and top-level view of every message holding exactly one JSON object."""
-    m = distinct_positions(messages.select("topic", "partition", "offset", "key", "value"))
+    """Position, key and top-level view of every message holding exactly one JSON object.
+
+    Payloads are parsed where they are read; only the small per-message view
+    is shuffled to keep one row per position.
+    """
     text = J.utf8_text(F.col("value"))
-    staged = m.withColumn("_t", text).withColumn(
+    staged = messages.select("topic", "partition", "offset", "key", text.alias("_t")).withColumn(
         "_p", J.parse_with_corrupt(F.col("_t"), "deviceId variant, temperature variant")
     )
     p = F.col("_p")
     ok = p.isNotNull() & p[J.CORRUPT].isNull() & J.only_whitespace_after_value(F.col("_t"))
-    return staged.where(ok).select(
-        "partition", "offset",
+    view = F.when(ok, F.struct(
         F.col("key").cast("string").alias("key_text"),
         J.top_level_fields(F.col("_t")).alias("field_names"),
         J.variant_string(p["deviceId"]).alias("device_id"),
         J.variant_double(p["temperature"]).alias("temperature"),
-    )
+    ))
+    return first_per_position(staged, view, "_v").select("partition", "offset", "_v.*")
+
+
+JSON_TYPE_NAMES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+
+
+def _json_type(v: Column) -> Column:
+    vt = F.regexp_extract(J.variant_type(v), r"^([A-Z]+)", 1)
+    out = F.when(vt.rlike(J.NUMERIC_VARIANT), F.lit("number"))
+    for k, name in JSON_TYPE_NAMES.items():
+        out = out.when(vt == k, F.lit(name))
+    return out
 
 
 def payload_schema_profile(messages: DataFrame) -> DataFrame:
@@ -180,32 +194,21 @@ def payload_schema_profile(messages: DataFrame) -> DataFrame:
 
     Each object is read as a map from field name to variant, so every field is
     seen with its JSON type; a repeated name counts once, with its last value.
+    The per-message (name, type) list, not the payload, is what gets shuffled
+    to keep one row per position.
     """
-    m = distinct_positions(messages.select("topic", "partition", "offset", "timestamp", "value"))
-    staged = m.withColumn("_t", J.utf8_text(F.col("value")))
-    valid = staged.where(
-        J.is_json_object(F.col("_t")) & J.only_whitespace_after_value(F.col("_t"))
-    )
-    entries = F.map_entries(F.from_json(F.col("_t"), "map<string, variant>", {**J.STRICT, "mode": "FAILFAST"}))
+    staged = messages.select("topic", "partition", "offset", "timestamp", J.utf8_text(F.col("value")).alias("_t"))
+    valid = J.is_json_object(F.col("_t")) & J.only_whitespace_after_value(F.col("_t"))
+    entries = F.map_entries(F.from_json(F.col("_t"), "map<string, variant>", J.STRICT))
     # A name written twice keeps only its last occurrence.
     last = F.filter(entries, lambda e, i: ~F.exists(
         F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(0))), lambda x: x["key"] == e["key"]))
-    fields = valid.select("timestamp", F.inline(last).alias("field_name", "v"))
-    typed = fields.select(
-        "timestamp", "field_name",
-        F.regexp_extract(J.variant_type(F.col("v")), r"^([A-Z]+)", 1).alias("_vt"),
-    ).select(
-        "timestamp", "field_name",
-        F.when(F.col("_vt") == "STRING", "string")
-        .when(F.col("_vt").rlike(J.NUMERIC_VARIANT), "number")
-        .when(F.col("_vt") == "BOOLEAN", "boolean")
-        .when(F.col("_vt") == "VOID", "null")
-        .when(F.col("_vt") == "OBJECT", "object")
-        .when(F.col("_vt") == "ARRAY", "array")
-        .alias("json_type"),
-    )
-    return typed.groupBy("field_name", "json_type").agg(
-        F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_offset_time")
+    fields = F.transform(last, lambda e: F.struct(e["key"].alias("field_name"), _json_type(e["value"]).alias("json_type")))
+    per_message = F.when(valid, F.struct(F.col("timestamp").alias("ts"), fields.alias("fields")))
+    unique = first_per_position(staged, per_message, "_m")
+    exploded = unique.select(F.col("_m.ts").alias("ts"), F.inline("_m.fields"))
+    return exploded.groupBy("field_name", "json_type").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("ts").alias("first_offset_time")
     )
 
 
