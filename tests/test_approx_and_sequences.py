@@ -181,3 +181,24 @@ def test_enriched_stream_keeps_every_processed_row(spark, case):
     assert got.count() == con.execute("SELECT count(*) FROM readings").fetchall()[0][0]
     matched = con.execute("SELECT count(*) FROM readings r JOIN devices d ON r.deviceId = d.device_id").fetchall()[0][0]
     assert got.where("model IS NOT NULL").count() == matched
+
+
+def test_windowed_alert_stream_counts_hours(spark, case):
+    base, con = case
+    rows = stream_jobs.windowed_alert_stream(spark, base).collect()
+    assert rows
+    total = con.execute("SELECT count(*) FROM series").fetchall()[0][0]
+    assert sum(r.readings for r in rows) <= total
+    for r in rows:
+        assert r.window_start.minute == 0 and r.window_start.second == 0
+        assert (r.window_end - r.window_start).total_seconds() == 3600
+        assert 0 <= r.alerts <= r.readings
+    assert len({(r.device_id, r.window_start) for r in rows}) == len(rows)
+
+
+def test_changepoints_and_scores_are_well_formed(spark, case):
+    from sensorline.plans import model_jobs
+
+    base, _ = case
+    for r in model_jobs.temperature_changepoints(spark, base).collect():
+        assert r.score >= 5.0 and abs(r.shift - (r.mean_after - r.mean_before)) < 1e-9
