@@ -171,3 +171,23 @@ def test_publish_round_trips(spark, base):
         assert set(obj) == {"sensor_id", "timestamp", "temperature", "humidity"}
         assert (obj["sensor_id"], obj["timestamp"], obj["temperature"], obj["humidity"]) == (
             r.sensor_id, r.timestamp, r.temperature, r.humidity)
+
+
+def test_unified_readings_values(spark, base):
+    import datetime as dt
+
+    epoch = dt.datetime(1970, 1, 1)
+    readings, _ = brute_tables.device_readings(base)
+    expected = []
+    for r in readings.to_pylist():
+        ts = None if r["timestamp"] is None else epoch + dt.timedelta(microseconds=r["timestamp"] * 1000)
+        expected.append(("device", r["partition"], r["offset"], r["deviceId"], ts, r["temperature"], r["humidity"]))
+    for r in brute_tables.committed_messages(base):
+        f = brute_tables.sensor_payload(r["value"])
+        if f is None:
+            continue
+        ts = None if f[1] is None else epoch + dt.timedelta(microseconds=int(round(f[1] * 1e6)))
+        expected.append(("sensor", r["partition"], r["offset"], f[0], ts, f[2], f[3]))
+    got = [tuple(r) for r in transaction_jobs.unified_readings(spark, base).collect()]
+    assert_rows_equal(got, expected, ["source", "partition", "offset", "device_id", "reading_time", "temperature", "humidity"],
+                      ["source", "partition", "offset"], label="unified")
