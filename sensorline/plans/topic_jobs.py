@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,10 +10,6 @@ from sensorline.operators import delivery
 from sensorline.plans.common import raw
 from sensorline.sources import topics
 
-# Default start of a time-based replay: mid-capture of the readings topic.
-DEFAULT_REPLAY_START = datetime(2025, 3, 15, tzinfo=timezone.utc)
-
-
 def topic_scan(spark: SparkSession, base: str) -> DataFrame:
     """Every message of the readings topic exactly once, as envelopes."""
     return topics.topic_scan(raw(spark, base))
@@ -39,14 +35,18 @@ FROM raw_messages m JOIN r ON m."partition" = r."partition" AND m."offset" >= r.
 """
 
 
-def messages_since_time(spark: SparkSession, base: str, start: datetime = DEFAULT_REPLAY_START) -> DataFrame:
-    """Each partition from its first message appended at or after start."""
-    return topics.messages_since(raw(spark, base), start)
+def messages_since_time(spark: SparkSession, base: str, start: datetime | None = None) -> DataFrame:
+    """Each partition from its first message appended at or after start (default: mid-capture)."""
+    m = raw(spark, base)
+    if start is None:
+        start = topics.capture_span(m)[1]
+    return topics.messages_since(m, start)
 
 
 MESSAGES_SINCE_TIME_SQL = """
-WITH s AS (SELECT topic, "partition", min("offset") AS so FROM raw_messages
-           WHERE "timestamp" >= TIMESTAMPTZ '2025-03-15 00:00:00+00' GROUP BY 1, 2)
+WITH mid AS (SELECT make_timestamptz((min(epoch_us("timestamp")) + max(epoch_us("timestamp"))) // 2) AS t FROM raw_messages),
+s AS (SELECT topic, "partition", min("offset") AS so FROM raw_messages, mid
+           WHERE "timestamp" >= mid.t GROUP BY 1, 2)
 SELECT DISTINCT m.key, m.value, m.topic, m."partition", m."offset", m."timestamp"
 FROM raw_messages m JOIN s ON m.topic = s.topic AND m."partition" = s."partition" AND m."offset" >= s.so
 """

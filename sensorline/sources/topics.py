@@ -110,6 +110,19 @@ def messages_since(messages: DataFrame, start: datetime | Column) -> DataFrame:
     return distinct_positions(joined.select("key", "value", "topic", "partition", "offset", "timestamp"))
 
 
+def capture_span(messages: DataFrame) -> tuple[datetime, datetime, datetime]:
+    """(first, middle, last) broker time of a capture, from one aggregate row.
+
+    The middle is the midpoint, rounded down to the microsecond.
+    """
+    from datetime import timedelta, timezone
+
+    row = messages.agg(F.min(F.unix_micros("timestamp")).alias("lo"), F.max(F.unix_micros("timestamp")).alias("hi")).first()
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    lo, hi = (epoch + timedelta(microseconds=row[k]) for k in ("lo", "hi"))
+    return lo, epoch + timedelta(microseconds=(row["lo"] + row["hi"]) // 2), hi
+
+
 def committed_transactions(markers: DataFrame) -> DataFrame:
     """Distinct ids of transactions with a COMMIT marker."""
     return markers.where(F.col("marker") == "COMMIT").select("txn_id").distinct()
