@@ -9,6 +9,7 @@ whose own window per key is bounded by the time span, not by the data volume.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -239,37 +240,66 @@ def late_reading_split(readings: DataFrame, allowance_ms: int = 600_000, offset_
 EWMA_ALPHA = 0.2
 
 
-def _ewma_partition(batches):
-    # Rows arrive sorted by (device, bucket, time); the recurrence
-    # e_k = a*t_k + (1-a)*e_{k-1} restarts from e_{-1} = 0 at each new (device, bucket).
-    import numpy as np
+_BLOCK = 64
+
+
+def _ewma_block_local(values: np.ndarray, starts: np.ndarray, alpha: float) -> np.ndarray:
+    """e_i = alpha*t_i + (1-alpha)*e_{i-1}, restarting from e = 0 where starts is True.
+
+    Solved block by block: within a block of _BLOCK rows the recurrence is a
+    product with a lower-triangular decay matrix masked to each run of rows
+    between restarts; the value at a block's end is carried into the next.
+    """
+    decay = 1.0 - alpha
+    n = len(values)
+    out = np.empty(n)
+    seg = np.cumsum(starts)
+    idx = np.arange(_BLOCK)
+    powers = decay ** np.clip(idx[:, None] - idx[None, :], 0, None)
+    lower = idx[:, None] >= idx[None, :]
+    carry = 0.0
+    for b in range(0, n, _BLOCK):
+        e = min(b + _BLOCK, n)
+        m = e - b
+        sg = seg[b:e]
+        mask = lower[:m, :m] & (sg[:, None] == sg[None, :])
+        local = (powers[:m, :m] * mask) @ (alpha * values[b:e])
+        if b > 0 and not starts[b]:
+            cont = sg == sg[0]
+            local = local + np.where(cont, decay ** (idx[:m] + 1), 0.0) * carry
+        out[b:e] = local
+        carry = local[-1]
+    return out
 
+
+def _ewma_partition(batches):
+    # Rows arrive sorted by (device, bucket, time); the recurrence restarts from 0 at each new
+    # (device, bucket), which may continue from the previous Arrow batch.
+    prev_key, prev_acc, prev_k = None, 0.0, 0
     decay = 1.0 - EWMA_ALPHA
-    prev_key = None
-    acc = 0.0
-    k = 0
     for pdf in batches:
-        dev = pdf["device_id"].tolist()
-        bkt = pdf["_bucket"].tolist()
-        temps = pdf["temperature"].tolist()
-        local = np.empty(len(temps))
-        pos = np.empty(len(temps), dtype="int64")
-        for i, t in enumerate(temps):
-            key = (dev[i], bkt[i])
-            if key != prev_key:
-                prev_key, acc, k = key, 0.0, 0
-            acc = EWMA_ALPHA * t + decay * acc
-            local[i] = acc
-            pos[i] = k
-            k += 1
+        if pdf.empty:
+            continue
+        dev = pdf["device_id"].to_numpy(dtype=object)
+        bkt = pdf["_bucket"].to_numpy()
+        starts = np.r_[True, (dev[1:] != dev[:-1]) | (bkt[1:] != bkt[:-1])]
+        local = _ewma_block_local(pdf["temperature"].to_numpy(dtype="float64"), starts, EWMA_ALPHA)
+        seg = np.cumsum(starts)
+        pos = pdf.groupby(seg).cumcount().to_numpy()
+        if (dev[0], bkt[0]) == prev_key:
+            first = seg == seg[0]
+            local = local + np.where(first, decay ** (pos + 1), 0.0) * prev_acc
+            pos = pos + np.where(first, prev_k, 0)
+        prev_key, prev_acc, prev_k = (dev[-1], bkt[-1]), float(local[-1]), int(pos[-1]) + 1
         yield pdf.assign(local=local, k=pos)
 
 
 def ewma_temperature(readings: DataFrame, alpha: float = EWMA_ALPHA, bucket_ms: int = MS_PER_DAY) -> DataFrame:
     """Exponentially weighted moving average of each device's temperature, reading by reading.
 
-    Each (device, bucket) runs the recurrence from zero in a Python worker over
-    rows sorted within hash partitions of (device, bucket); the carry
+    Each (device, bucket) runs the recurrence from zero in a Python worker,
+    vectorised with numpy over rows sorted within hash partitions of
+    (device, bucket); the carry
     between buckets is an affine map folded over the device's short list of
     bucket summaries, then added back as carry * (1 - alpha)^(k + 1).
     """

@@ -202,3 +202,27 @@ def test_changepoints_and_scores_are_well_formed(spark, case):
     base, _ = case
     for r in model_jobs.temperature_changepoints(spark, base).collect():
         assert r.score >= 5.0 and abs(r.shift - (r.mean_after - r.mean_before)) < 1e-9
+
+
+def test_ewma_kernel_carries_groups_across_batches():
+    import pandas as pd
+
+    from sensorline.operators.sequences import _ewma_partition
+
+    rng = np.random.default_rng(3)
+    n = 500
+    pdf = pd.DataFrame({
+        "device_id": np.repeat(["a", "b", "c"], [170, 200, 130]),
+        "partition": 0, "offset": np.arange(n), "reading_ms": np.arange(n),
+        "temperature": rng.uniform(10, 40, n), "_bucket": np.repeat([1, 2, 1, 1, 2], [100, 70, 200, 60, 70]),
+    })
+    batches = [pdf.iloc[i:i + 37].reset_index(drop=True) for i in range(0, n, 37)]
+    got = pd.concat(list(_ewma_partition(iter(batches))), ignore_index=True)
+    keys = list(zip(pdf.device_id, pdf._bucket))
+    acc, k, prev = 0.0, 0, None
+    for i, t in enumerate(pdf.temperature):
+        if keys[i] != prev:
+            acc, k, prev = 0.0, 0, keys[i]
+        acc = 0.2 * t + 0.8 * acc
+        assert math.isclose(got.local[i], acc, rel_tol=1e-12) and got.k[i] == k
+        k += 1
