@@ -226,3 +226,10 @@ def test_ewma_kernel_carries_groups_across_batches():
         acc = 0.2 * t + 0.8 * acc
         assert math.isclose(got.local[i], acc, rel_tol=1e-12) and got.k[i] == k
         k += 1
+
+
+def test_registered_heavy_hitters_stream_matches_batch_keys(spark, case):
+    base, _ = case
+    s = {r.device for r in stream_jobs.approx_heavy_hitters(spark, base).collect()}
+    b = {r.device for r in topic_jobs.approx_heavy_hitters(spark, base).collect()}
+    assert s == b
