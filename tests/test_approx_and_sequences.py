@@ -233,3 +233,10 @@ def test_registered_heavy_hitters_stream_matches_batch_keys(spark, case):
     s = {r.device for r in stream_jobs.approx_heavy_hitters(spark, base).collect()}
     b = {r.device for r in topic_jobs.approx_heavy_hitters(spark, base).collect()}
     assert s == b
+
+
+def test_registered_device_state_stream_equals_batch(spark, case):
+    base, _ = case
+    s = [tuple(r) for r in stream_jobs.device_latest_state(spark, base).collect()]
+    b = [tuple(r) for r in reading_jobs.device_latest_state(spark, base).collect()]
+    assert_rows_equal(s, b, stream_jobs.STATE_COLUMNS, ["device_id"], label="device state")
