@@ -53,17 +53,24 @@ def load(spark: SparkSession, base_dir: str, name: str, rebalance: bool = True)
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged output.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when none is configured
-    (a local session) is a private temporary folder created and recorded there.
+    Uses the cluster's ``spark.checkpoint.dir`` (and makes it the folder for
+    DataFrame.checkpoint). Only when none is configured (a local session) is a
+    private temporary folder created for the purpose.
     """
-    current = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = spark.conf.get(CHECKPOINT_DIR_CONF, None) or _parent(sc.getCheckpointDir())
     if not current:
         current = tempfile.mkdtemp(prefix="sensorline-")
-        spark.conf.set(CHECKPOINT_DIR_CONF, current)
-        spark.sparkContext.setCheckpointDir(current)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
     return current
 
 
+def _parent(checkpoint_dir: str | None) -> str | None:
+    # SparkContext.setCheckpointDir adds a unique sub-folder below the folder it was given.
+    return None if not checkpoint_dir else checkpoint_dir.rstrip("/").rsplit("/", 1)[0]
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the work folder for one run of a job."""
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
