@@ -36,7 +36,11 @@ def with_registry(readings: DataFrame, devices: DataFrame, how: str = "inner") -
 def daily_site_alert_rate(readings: DataFrame, devices: DataFrame, sites: DataFrame) -> DataFrame:
     """Daily alert rate per site; readings without a known site count under 'unassigned'."""
     r = readings.where(F.col("timestamp").isNotNull())
-    j = with_registry(r, devices, "left").join(
+    # Readings without a device id cannot match the registry; they skip the join rather than
+    # all hashing to one task.
+    no_id = r.where(F.col("deviceId").isNull()).withColumn("site_id", F.lit(None).cast("string"))
+    with_id = with_registry(r.where(F.col("deviceId").isNotNull()), devices, "left").select(*no_id.columns)
+    j = with_id.unionByName(no_id).join(
         F.broadcast(sites.select("site_id", F.lit(True).alias("_site_known"))), on="site_id", how="left"
     )
     site = F.when(F.col("_site_known").isNotNull(), F.col("site_id")).otherwise(F.lit("unassigned"))
@@ -161,7 +165,11 @@ def enrich_processed(processed: DataFrame, devices: DataFrame, sites: DataFrame)
     """Processed readings with registry and site attributes; unregistered devices kept."""
     d = devices.select(F.col("device_id").alias("originalDeviceId"), "site_id", "model", "firmware")
     s = F.broadcast(sites.select("site_id", "site_name", "timezone"))
-    j = processed.join(d, on="originalDeviceId", how="left").join(s, on="site_id", how="left")
+    # Records without a device id skip the registry join instead of all hashing to one task.
+    known = processed.where(F.col("originalDeviceId").isNotNull()).join(d, on="originalDeviceId", how="left")
+    unknown = processed.where(F.col("originalDeviceId").isNull()).select(
+        "*", *[F.lit(None).cast("string").alias(c) for c in ("site_id", "model", "firmware")])
+    j = known.unionByName(unknown).join(s, on="site_id", how="left")
     return j.select("partition", "offset", "originalDeviceId", "readingTemperature", "originalTimestamp",
                     "alertStatus", "site_id", "model", "firmware", "site_name", "timezone")
 

@@ -133,13 +133,16 @@ def read_committed(messages: DataFrame, markers: DataFrame) -> DataFrame:
 
     Keeps messages written outside a transaction and those of committed
     transactions. Aborted transactions, and ones that never ended, are hidden.
-    The committed-id set grows with the topic, so the join is left to the
-    planner (broadcast only under its size threshold, else a shuffle join).
+    Messages without a transaction bypass the join (null keys would all hash
+    to one task); the rest are semi-joined with the committed ids, whose set
+    grows with the topic and is left to the planner (broadcast only under its
+    size threshold, else a shuffle join).
     """
     cols = [f.name for f in TX_ENVELOPE.fields]
-    committed = committed_transactions(markers).withColumn("_committed", F.lit(True))
-    joined = messages.select(*cols).join(committed, on="txn_id", how="left")
-    return joined.where(F.col("txn_id").isNull() | F.col("_committed")).select(*cols)
+    m = messages.select(*cols)
+    outside = m.where(F.col("txn_id").isNull())
+    inside = m.where(F.col("txn_id").isNotNull()).join(committed_transactions(markers), on="txn_id", how="left_semi")
+    return outside.unionByName(inside.select(*cols))
 
 
 def transaction_status(markers: DataFrame) -> DataFrame:
