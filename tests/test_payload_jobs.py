@@ -191,3 +191,11 @@ def test_unified_readings_values(spark, base):
     got = [tuple(r) for r in transaction_jobs.unified_readings(spark, base).collect()]
     assert_rows_equal(got, expected, ["source", "partition", "offset", "device_id", "reading_time", "temperature", "humidity"],
                       ["source", "partition", "offset"], label="unified")
+
+
+def test_sensor_rejects_and_readings_cover_committed_messages(spark, base):
+    committed = len(brute_tables.committed_messages(base))
+    ok = transaction_jobs.sensor_reading_ingest(spark, base).count()
+    bad = transaction_jobs.sensor_rejects(spark, base)
+    assert ok + bad.count() == committed
+    assert bad.where("reason IS NULL").count() == 0
