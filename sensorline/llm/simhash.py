@@ -64,7 +64,8 @@ def bit_planes(prints: np.ndarray) -> np.ndarray:
     padded = np.zeros(tiles * 64, np.uint64)
     padded[:len(prints)] = prints
     bits = np.unpackbits(padded.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").reshape(tiles, 64, 64)
-    return np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little").view(np.uint64)[..., 0]
+    packed = np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little")
+    return np.ascontiguousarray(packed).reshape(tiles, 512).view(np.uint64)
 
 
 def lanes_within(planes: np.ndarray, tile: np.ndarray, query: np.ndarray, valid: np.ndarray, radius: int):
@@ -157,6 +158,8 @@ def near_links(prints: DataFrame, radius: int, blocks: int = BLOCKS) -> DataFram
         ends = np.append(np.flatnonzero((rows[:2, 1:] != rows[:2, :-1]).any(axis=0)) + 1, rows.shape[1])
         sizes = np.diff(ends, prepend=0)
         crowded = np.repeat(sizes > 1, sizes)
+        if not crowded.any():
+            return
         found, sizes = np.ascontiguousarray(rows[2, crowded]), sizes[sizes > 1]
         label = grouped_within(found.view(np.uint64), np.repeat(np.cumsum(sizes), sizes), radius)
         moved = np.flatnonzero(label != np.arange(len(label)))
