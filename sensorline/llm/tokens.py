@@ -24,7 +24,7 @@ SPACED = re.compile(rf" ?(?:{WORD})|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 BARE = re.compile(WORD)
 CUT = re.compile(rf"(?<=[^{SPACE}]) (?=[^{SPACE}])")
 RUN = 1 << 20  # characters split into words at a time
-REMEMBERED = 250_000  # words in each of two generations
+REMEMBERED = 500_000  # words in each of two generations
 
 
 class WordEncoder:
