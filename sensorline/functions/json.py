@@ -82,13 +82,18 @@ def only_whitespace_after_value(text: Column, options: dict[str, str] = STRICT)
 
     Jackson ignores what follows the first value, so the text is parsed twice
     inside wrappers: as the only element of an array and as the value of an
-    object field. Something after the value other than white space breaks at
-    least one of them: a ']' breaks the object, a '}' breaks the array, and a
-    ',' adds a second array element.
+    object field that another field follows. Something after the value other than
+    white space breaks at least one of them: a ']' breaks the object, a '}' hides
+    the field that follows, and a ',' adds a second array element.
     """
     arr = F.from_json(F.concat(F.lit("["), text, F.lit("\n]")), "array<string>", options)
-    obj = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("\n}")), f"v string, {CORRUPT} string", options)
-    return (F.size(arr) == 1) & obj.isNotNull() & obj[CORRUPT].isNull()
+    obj = F.from_json(F.concat(F.lit('{"v":'), text, F.lit('\n,"end":1}')), f"v string, end int, {CORRUPT} string", options)
+    return (F.size(arr) == 1) & F.coalesce(obj["end"] == 1, F.lit(False)) & obj[CORRUPT].isNull()
+
+
+def outside_quotes(text: Column) -> Column:
+    """text without its quoted strings, single- or double-quoted."""
+    return F.regexp_replace(text, r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\"""", "")
 
 
 def top_level_fields(text: Column) -> Column:

@@ -9,11 +9,17 @@ MS_PER_MINUTE = 60_000
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
 US_PER_MS = 1000
+MAX_MS = (2**63 - 1) // US_PER_MS  # the last millisecond that a timestamp can hold; times beyond it count as null
+
+
+def held_ms(ms: Column) -> Column:
+    """Epoch milliseconds, null where no timestamp can hold them."""
+    return F.when(ms.between(-MAX_MS + MS_PER_DAY, MAX_MS - MS_PER_DAY), ms)
 
 
 def utc_day_of_ms(ms: Column) -> Column:
     """UTC calendar date of an epoch-millisecond value."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(F.floor(held_ms(ms) / F.lit(MS_PER_DAY)).cast("int"))
 
 
 def epoch_ms(ts: Column) -> Column:
@@ -27,11 +33,11 @@ def utc_day_of_ts(ts: Column) -> Column:
 
 def floor_ms(ms: Column, unit_ms: int) -> Column:
     """Epoch ms rounded down to a multiple of unit_ms (a UTC-aligned bucket)."""
-    return ms - F.pmod(ms, F.lit(unit_ms))
+    return held_ms(ms) - F.pmod(ms, F.lit(unit_ms))
 
 
 def ts_of_ms(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
+    return F.timestamp_millis(held_ms(ms))
 
 
 def trunc_ts_of_ms(ms: Column, unit_ms: int) -> Column:
@@ -50,5 +56,5 @@ def ms_between(later: Column, earlier: Column) -> Column:
 
 def local_hour_of_ms(ms: Column, zone: Column) -> Column:
     """Hour of day (0-23) of an instant in an IANA zone, daylight saving included."""
-    local = F.from_utc_timestamp(F.timestamp_millis(ms), zone)
+    local = F.from_utc_timestamp(ts_of_ms(ms), zone)
     return F.pmod(F.floor(F.unix_micros(local) / F.lit(US_PER_MS * MS_PER_HOUR)), F.lit(24)).cast("int")

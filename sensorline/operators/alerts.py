@@ -61,12 +61,17 @@ def processed_messages(processed: DataFrame) -> DataFrame:
     )
 
 
+def _numbers_as_json(value: Column) -> Column:
+    """Infinite readings as a JSON number too large for a double, which readers take as infinite again."""
+    return F.regexp_replace(value, r'"(temperature|humidity)":"(-?)Infinity"', '"$1":$21e999')
+
+
 def keyed_messages(readings: DataFrame) -> DataFrame:
     """Device readings as JSON messages keyed by device id; an empty id gives a null key."""
     return readings.select(
         "partition", "offset",
         F.encode(F.nullif(F.col("deviceId"), F.lit("")), "UTF-8").alias("key"),
-        F.to_json(F.struct("deviceId", "temperature", "humidity", "timestamp"), _KEEP_NULLS).alias("value"),
+        _numbers_as_json(F.to_json(F.struct("deviceId", "temperature", "humidity", "timestamp"), _KEEP_NULLS)).alias("value"),
     )
 
 
@@ -75,7 +80,7 @@ def keyed_sensor_messages(readings: DataFrame) -> DataFrame:
     return readings.select(
         "partition", "offset",
         F.encode(F.nullif(F.col("sensor_id"), F.lit("")), "UTF-8").alias("key"),
-        F.to_json(F.struct("sensor_id", "timestamp", "temperature", "humidity"), _KEEP_NULLS).alias("value"),
+        _numbers_as_json(F.to_json(F.struct("sensor_id", "timestamp", "temperature", "humidity"), _KEEP_NULLS)).alias("value"),
     )
 
 

@@ -119,13 +119,16 @@ def device_reading_table(messages: DataFrame) -> DataFrame:
     return device_readings(messages).select("partition", "offset", "deviceId", "temperature", "humidity", "timestamp")
 
 
-def quarantine(messages: DataFrame) -> DataFrame:
-    """Rejected readings-topic messages, one per position, with the first failing check."""
+def quarantine(messages: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+    """Rejected readings-topic messages, one per position, with the first failing check.
+
+    For a stream, dedup_horizon bounds the deduplication state by broker time.
+    """
     classified = classify_device_messages(
-        messages.select("key", "value", "topic", "partition", "offset")
+        messages.select("key", "value", "topic", "partition", "offset", "timestamp")
     )
     rejected = F.when(F.col("reason").isNotNull(), F.struct("key", "value", "reason"))
-    bad = first_per_position(classified, rejected, "_q")
+    bad = first_per_position(classified, rejected, "_q", dedup_horizon=dedup_horizon)
     return bad.select("partition", "offset", "_q.*")
 
 
@@ -145,6 +148,9 @@ def sensor_readings(messages: DataFrame) -> DataFrame:
         .when(F.octet_length("value") == 0, F.lit("empty_value"))
         .when(~F.is_valid_utf8(F.col("value")), F.lit("invalid_utf8"))
         .when(p.isNull() | p[J.CORRUPT].isNotNull(), F.lit("not_parsed"))
+        .when(~J.only_whitespace_after_value(text, J.DICT_LITERAL), F.lit("trailing_text"))
+        # JSON's null belongs to JSON: a literal with single-quoted strings would say None.
+        .when(~J.is_json_object(text) & J.outside_quotes(text).rlike(r"\bnull\b"), F.lit("not_parsed"))
         .when(sid.isNotNull() & ~J.variant_type(sid).isin("STRING", "VOID"), F.lit("bad_field_type"))
     )
     return staged.select(

@@ -263,10 +263,11 @@ def _ewma_block_local(values: np.ndarray, starts: np.ndarray, alpha: float) -> n
         m = e - b
         sg = seg[b:e]
         mask = lower[:m, :m] & (sg[:, None] == sg[None, :])
-        local = (powers[:m, :m] * mask) @ (alpha * values[b:e])
+        # Masked before the sum, so an infinite value never meets the rows of another run.
+        local = np.where(mask, powers[:m, :m] * (alpha * values[b:e]), 0.0).sum(axis=1)
         if b > 0 and not starts[b]:
             cont = sg == sg[0]
-            local = local + np.where(cont, decay ** (idx[:m] + 1), 0.0) * carry
+            local = local + np.where(cont, decay ** (idx[:m] + 1) * carry, 0.0)
         out[b:e] = local
         carry = local[-1]
     return out
@@ -288,20 +289,33 @@ def _ewma_partition(batches):
         pos = pdf.groupby(seg).cumcount().to_numpy()
         if (dev[0], bkt[0]) == prev_key:
             first = seg == seg[0]
-            local = local + np.where(first, decay ** (pos + 1), 0.0) * prev_acc
+            local = local + np.where(first, decay ** (pos + 1) * prev_acc, 0.0)
             pos = pos + np.where(first, prev_k, 0)
         prev_key, prev_acc, prev_k = (dev[-1], bkt[-1]), float(local[-1]), int(pos[-1]) + 1
         yield pdf.assign(local=local, k=pos)
 
 
+def _carried(batches):
+    """The average that each (device, bucket) starts from; rows arrive sorted by device and bucket."""
+    device, carry = None, 0.0
+    for pdf in batches:
+        carries = []
+        for dev, first_t, end_local, n in zip(pdf["device_id"], pdf["first_t"], pdf["end_local"], pdf["n"]):
+            if dev != device:
+                device, carry = dev, first_t
+            carries.append(carry)
+            carry = (1.0 - EWMA_ALPHA) ** n * carry + end_local
+        yield pdf[["device_id", "_bucket"]].assign(carry_in=carries)
+
+
 def ewma_temperature(readings: DataFrame, alpha: float = EWMA_ALPHA, bucket_ms: int = MS_PER_DAY) -> DataFrame:
     """Exponentially weighted moving average of each device's temperature, reading by reading.
 
     Each (device, bucket) runs the recurrence from zero in a Python worker,
     vectorised with numpy over rows sorted within hash partitions of
     (device, bucket); the carry
-    between buckets is an affine map folded over the device's short list of
-    bucket summaries, then added back as carry * (1 - alpha)^(k + 1).
+    between buckets is one running value per device over its bucket summaries,
+    added back as carry * (1 - alpha)^(k + 1).
     """
     if alpha != EWMA_ALPHA:
         raise ValueError("only the standard smoothing factor is supported")
@@ -322,18 +336,8 @@ def ewma_temperature(readings: DataFrame, alpha: float = EWMA_ALPHA, bucket_ms:
         F.count(F.lit(1)).alias("n"),
         F.min_by("temperature", "k").alias("first_t"),
     )
-    ws = Window.partitionBy("device_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(
-        "device_id", "_bucket",
-        F.collect_list(F.struct("end_local", "n")).over(ws).alias("before"),
-        F.first("first_t").over(Window.partitionBy("device_id").orderBy("_bucket")).alias("device_first_t"),
-    )
-    # carry_in(b) = fold over earlier buckets of c -> decay^n * c + end_local, started at the device's first reading.
-    carry = F.aggregate(
-        "before", F.col("device_first_t"),
-        lambda acc, x: F.pow(F.lit(decay), x["n"]) * acc + x["end_local"],
-    )
-    summary = summary.select("device_id", "_bucket", carry.alias("carry_in"))
+    summary = summary.repartition("device_id").sortWithinPartitions("device_id", "_bucket").mapInPandas(
+        _carried, "device_id string, _bucket long, carry_in double")
     out = local.join(summary, on=["device_id", "_bucket"], how="inner")
     ewma = F.col("local") + F.pow(F.lit(decay), F.col("k") + 1) * F.col("carry_in")
     return out.select("partition", "offset", "device_id", "reading_ms", ewma.alias("ewma"))

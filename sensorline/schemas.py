@@ -44,4 +44,10 @@ PROCESSED_READING = T.StructType([
     T.StructField("alertStatus", T.StringType()),
 ])
 
+# Transaction outcomes written into the transactional topic.
+MARKERS = T.StructType([
+    T.StructField("txn_id", T.LongType()),
+    T.StructField("marker", T.StringType()),  # COMMIT or ABORT
+])
+
 POSITION = ["topic", "partition", "offset"]

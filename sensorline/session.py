@@ -60,6 +60,8 @@ def work_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = spark.conf.get(CHECKPOINT_DIR_CONF, None) or _parent(sc.getCheckpointDir())
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_DIR_CONF} to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="sensorline-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
