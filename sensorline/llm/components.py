@@ -14,7 +14,7 @@ def _star(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, root) for every node of edges (a, b): root is the smallest node reachable.
+    """(node, root) for every node of edges (a, b) that isn't a root itself: the smallest node reachable.
 
     Alternates two contractions until nothing changes: each node's larger
     neighbours move to its smallest neighbour, then each node and its smaller

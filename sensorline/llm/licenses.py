@@ -23,7 +23,7 @@ EQUIVALENTS = {
     "labelling": "labeling", "labour": "labor", "licence": "license", "maximise": "maximize", "modelled": "modeled",
     "modelling": "modeling", "non infringement": "noninfringement", "offence": "offense", "optimise": "optimize",
     "organisation": "organization", "organise": "organize", "owner": "holder", "practise": "practice", "programme": "program",
-    "realise": "realize", "recognise": "recognize", "signalling": "signaling", "sub license": "sublicense",
+    "realise": "realize", "recognise": "recognize", "signalling": "signaling", "sub license": "sublicense", "sublicence": "sublicense",
     "utilisation": "utilization", "whilst": "while", "wilful": "willful",
 }
 

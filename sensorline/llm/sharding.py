@@ -45,7 +45,7 @@ def quantile_keys(rows: DataFrame, ranges: int) -> list[float]:
 
 
 def in_ranges(rows: DataFrame, keys: list[float]) -> DataFrame:
-    splits = [-1.0, *keys, float(1 << (TEXT_BITS + DOC_BITS))]
+    splits = [-1.0, *sorted({0.0, *keys}), float(1 << (TEXT_BITS + DOC_BITS))]  # keys start at 0
     return Bucketizer(splits=splits, inputCol="key", outputCol="range").transform(rows)
 
 
