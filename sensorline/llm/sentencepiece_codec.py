@@ -29,6 +29,7 @@ from sensorline.session import table_path
 
 MARK = "▁"
 REMEMBERED = 200_000
+PART = 256  # characters of a text between two looks for a shared boundary
 #: Where no piece of a model matches the first pattern, texts can be encoded in the parts that the second finds.
 SEAMS = [
     (re.compile(rf"[^{MARK}]{MARK}|\n|[{LETTER}][.,;:!?]"),
@@ -42,6 +43,7 @@ class PieceModel:
     """The pieces of a SentencePiece model file and the rule by which a last piece survives."""
 
     def __init__(self, path: str, unigram: bool = False):
+        import ahocorasick
         import sentencepiece
 
         self.processor = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -54,6 +56,11 @@ class PieceModel:
         self.longest = max(map(len, self.ids))
         self.unknown_score = min(self.score.values()) - UNKNOWN_PENALTY
         self.words = next((words for seam, words in SEAMS if not any(map(seam.search, self.ids))), None)
+        self.longer = ahocorasick.Automaton()  # finds the pieces of two or more characters by where they end
+        for piece in self.ids:
+            if len(piece) > 1:
+                self.longer.add_word(piece, piece)
+        self.longer.make_automaton()
         self.pairs: dict[tuple[str, str], bool] = {}
         self.recent: dict[str, bytes] = {}
 
@@ -83,37 +90,42 @@ class PieceModel:
             return [self.ids[piece]]
         return [self.bytes[b] for b in piece.encode()] if self.bytes else [self.processor.unk_id()]
 
-    def stream(self, characters: Iterator[str]) -> Iterator[str]:
+    def stream(self, text: str) -> Iterator[str]:
         """The pieces of a text, each as soon as no later character can change it."""
-        window, last, total, start = "", [""], [0.0], 0  # last[i]: the piece that ends i characters into the window
-        for c in characters:
-            window += c
-            end, best, piece = len(window), None, None
-            for size in range(min(end, self.longest), 0, -1):
-                candidate = window[end - size:]
-                before = last[end - size]
-                if candidate not in self.ids and size > 1 or before is None:
-                    continue
+        window, last, total, gone = "", [""], [0.0], 0  # last[i]: the piece that ends i characters into the window
+
+        def reach(end: int) -> None:  # at first each character is a piece of its own
+            for c in window[len(last) - 1:end]:
+                last.append(c)
+                if self.unigram:
+                    total.append(total[-1] + self.score.get(c, self.unknown_score))
+
+        found = self.longer.iter("")
+        for at in range(0, len(text), PART):
+            part = text[at:at + PART]
+            found.set(part)  # goes on within pieces that began in the part before
+            window += part
+            for end, piece in found:
+                end += 1 - gone
+                if len(last) <= end:
+                    reach(end)
+                start = end - len(piece)
                 if self.unigram:
-                    score = total[end - size] + self.score.get(candidate, self.unknown_score)
-                    if best is None or score > best:
-                        best, piece = score, candidate
-                elif not before or self.neighbours(before, candidate):
-                    piece = candidate
-                    break
-            last.append(piece)
-            total.append(best or 0.0)
-            if end >= start + 2 * self.longest:
+                    score = total[start] + self.score[piece]
+                    if (score, len(piece)) > (total[end], len(last[end])):
+                        last[end], total[end] = piece, score
+                elif len(last[end]) == 1 and (not start + gone or self.neighbours(last[start], piece)):
+                    last[end] = piece
+            reach(len(window))
+            if at + PART < len(text):
                 agreed = self.meeting(last)
-                start = len(window) - agreed
-                if agreed:
-                    yield from self.back(last, agreed)
-                    window, last, total = window[agreed:], last[agreed:], total[agreed:]
+                yield from self.back(last, agreed)
+                window, last, total, gone = window[agreed:], last[agreed:], total[agreed:], gone + agreed
         yield from self.back(last, len(window))
 
-    def meeting(self, last: list[str | None]) -> int:
+    def meeting(self, last: list[str]) -> int:
         """The last boundary that the paths from all live positions share."""
-        live = {i for i in range(max(0, len(last) - self.longest), len(last)) if last[i] is not None}
+        live = set(range(max(0, len(last) - self.longest), len(last)))
         while len(live) > 1:
             i = max(live)
             live.remove(i)
@@ -121,7 +133,7 @@ class PieceModel:
         return live.pop()
 
     @staticmethod
-    def back(last: list[str | None], end: int) -> list[str]:
+    def back(last: list[str], end: int) -> list[str]:
         pieces = []
         while end:
             pieces.append(last[end])
@@ -132,13 +144,13 @@ class PieceModel:
         if len(self.recent) > 2 * REMEMBERED:
             self.recent = {}
         for word in words.difference(self.recent):
-            self.recent[word] = np.array([i for piece in self.stream(iter(word)) for i in self.codes(piece)], "<i4").tobytes()
+            self.recent[word] = np.array([i for piece in self.stream(word) for i in self.codes(piece)], "<i4").tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of text."""
         text = self.processor.normalize(text)
         if not self.words:
-            return np.array([i for piece in self.stream(iter(text)) for i in self.codes(piece)], "<i4")
+            return np.array([i for piece in self.stream(text) for i in self.codes(piece)], "<i4")
         words = self.words.findall(text)
         self.learn(set(words))
         return np.frombuffer(b"".join(map(self.recent.__getitem__, words)), "<i4")

@@ -228,7 +228,7 @@ def test_pieces_equal_the_library(tmp_path):
     for text in texts:
         want = model.processor.encode(text)
         assert model.encode(text).tolist() == want
-        assert [i for p in model.stream(iter(model.processor.normalize(text))) for i in model.codes(p)] == want
+        assert [i for p in model.stream(model.processor.normalize(text)) for i in model.codes(p)] == want
         if "▁" not in text:
             assert model.decode(model.encode(text)) == text
     # The same vocabulary read as a unigram model: a later field overrides the model type.
