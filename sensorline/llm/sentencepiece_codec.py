@@ -28,7 +28,7 @@ from sensorline.llm.tokens import LETTER
 from sensorline.session import table_path
 
 MARK = "▁"
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 PART = 256  # characters of a text between two looks for a shared boundary
 #: Where no piece of a model matches the first pattern, texts can be encoded in the parts that the second finds.
 SEAMS = [
@@ -61,7 +61,8 @@ class PieceModel:
             if len(piece) > 1:
                 self.longer.add_word(piece, piece)
         self.longer.make_automaton()
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.apart: set[tuple[str, str]] = set()  # pairs of pieces that BPE leaves side by side
+        self.joined: set[tuple[str, str]] = set()  # and some that it doesn't
         self.recent: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -76,13 +77,13 @@ class PieceModel:
         return parts
 
     def neighbours(self, left: str, right: str) -> bool:
-        """Whether BPE leaves left and right side by side."""
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) > REMEMBERED:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self.merged(left + right) == [left, right]
-        return known
+        """Whether BPE leaves left (nothing: right begins the text) and right side by side."""
+        stay = not left or self.merged(left + right) == [left, right]
+        pairs = self.apart if stay else self.joined
+        if len(pairs) > 2 * REMEMBERED:
+            pairs.clear()
+        pairs.add((left, right))
+        return stay
 
     def codes(self, piece: str) -> list[int]:
         """The id of a piece; a character without one becomes its bytes, or the unknown id."""
@@ -100,7 +101,7 @@ class PieceModel:
                 if self.unigram:
                     total.append(total[-1] + self.score.get(c, self.unknown_score))
 
-        found = self.longer.iter("")
+        apart, joined, found = self.apart, self.joined, self.longer.iter("")
         for at in range(0, len(text), PART):
             part = text[at:at + PART]
             found.set(part)  # goes on within pieces that began in the part before
@@ -114,8 +115,10 @@ class PieceModel:
                     score = total[start] + self.score[piece]
                     if (score, len(piece)) > (total[end], len(last[end])):
                         last[end], total[end] = piece, score
-                elif len(last[end]) == 1 and (not start + gone or self.neighbours(last[start], piece)):
-                    last[end] = piece
+                elif len(last[end]) == 1:
+                    pair = last[start], piece
+                    if pair in apart or pair not in joined and self.neighbours(*pair):
+                        last[end] = piece
             reach(len(window))
             if at + PART < len(text):
                 agreed = self.meeting(last)
