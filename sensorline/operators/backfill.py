@@ -6,22 +6,33 @@ the range touches: rows of those days outside the range are carried over
 unchanged and rows inside it are recomputed. Readers take the highest version
 of each day, so rows outside the range never change, a repeated backfill gives
 the same content, and no existing file is overwritten or removed: superseded
-versions stay in place until the owner's retention removes them.
+versions stay in place until the owner's retention removes them. Which versions
+count is recorded beside the data once they are written, so a day can also
+become empty, and a backfill that fails half-way changes nothing.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+import os
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorline.functions import fs
 from sensorline.functions.time import utc_day_of_ts
 from sensorline.operators import alerts, ingest
 
 PROCESSED_COLUMNS = ["partition", "offset", "originalDeviceId", "readingTemperature", "readingHumidity",
                      "originalTimestamp", "processedTimestamp", "alertStatus"]
 STORED_COLUMNS = PROCESSED_COLUMNS + ["broker_time", "broker_day", "version"]
+STORED_DDL = ("partition int, offset bigint, originalDeviceId string, readingTemperature float, readingHumidity float, "
+              "originalTimestamp bigint, processedTimestamp bigint, alertStatus string, broker_time timestamp, "
+              "broker_day date, version int")
+QUARANTINE_DDL = ("partition int, offset bigint, key binary, value binary, reason string, broker_time timestamp, "
+                  "broker_day date, version int")
+DAYS_DDL = "broker_day date, version int"
+DAYS_FOLDER = "_days"  # readers of the table's own files pass over names with an underscore
 
 
 def _in_range(ts, start: datetime, end: datetime):
@@ -42,42 +53,73 @@ def processed_for_range(messages: DataFrame, start: datetime, end: datetime,
 
 
 def quarantine_for_range(messages: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Malformed messages of the range, each with its reason, for the quarantine."""
-    return ingest.quarantine(range_messages(messages, start, end))
+    """Malformed messages of the range, each with its reason, with broker_time and broker_day for storage."""
+    rejected = ingest.quarantine(range_messages(messages, start, end), keep_time=True)
+    return rejected.withColumn("broker_day", utc_day_of_ts(F.col("broker_time")))
+
+
+def _write_version(rows: DataFrame, table: str, ddl: str, version: int, days: list[date] | None = None) -> None:
+    """Add a version of the given days (none: those of rows), then record it, which makes readers see it."""
+    spark = rows.sparkSession
+    (rows.withColumn("version", F.lit(version)).write.mode("append").partitionBy("broker_day", "version").parquet(table))
+    if days is None:
+        written = _stored(spark, table, ddl).select("broker_day", "version").distinct()
+    else:
+        written = spark.createDataFrame([(day, version) for day in days], DAYS_DDL)
+    written.coalesce(1).write.mode("append").parquet(os.path.join(table, DAYS_FOLDER))  # one row for each day
+
+
+def _stored(spark: SparkSession, table: str, ddl: str) -> DataFrame:
+    """Every version of every day; the given schema also reads a table without rows."""
+    return spark.read.schema(ddl).parquet(table)
+
+
+def _recorded(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(DAYS_DDL).parquet(os.path.join(table, DAYS_FOLDER))
+
+
+def _current(spark: SparkSession, table: str, ddl: str) -> DataFrame:
+    latest = _recorded(spark, table).groupBy("broker_day").agg(F.max("version").alias("version"))
+    return _stored(spark, table, ddl).join(latest, on=["broker_day", "version"], how="left_semi")
 
 
 def write_processed(processed_with_time: DataFrame, table: str) -> None:
     """First load of the processed table: version 0 of every broker day."""
-    (processed_with_time.withColumn("version", F.lit(0)).select(*STORED_COLUMNS)
-     .write.mode("errorifexists").partitionBy("broker_day", "version").parquet(table))
+    if fs.exists(processed_with_time.sparkSession, table):
+        raise FileExistsError(f"{table} already exists; use replace_range")
+    _write_version(processed_with_time.select(*STORED_COLUMNS[:-1]), table, STORED_DDL, 0)
 
 
 def read_processed(spark: SparkSession, table: str) -> DataFrame:
-    """The current processed table: the highest version of each broker day."""
-    t = spark.read.parquet(table)
-    current = t.groupBy("broker_day").agg(F.max("version").alias("version"))
-    # One row per stored day: bounded by the table's time span.
-    return t.join(F.broadcast(current), on=["broker_day", "version"], how="left_semi")
+    """The current processed table: the highest recorded version of each broker day."""
+    return _current(spark, table, STORED_DDL)
 
 
-def replace_range(spark: SparkSession, table: str, messages: DataFrame, start: datetime, end: datetime,
-                  clock_ms: int | None = alerts.REPLAY_CLOCK_MS) -> None:
-    """Replace the rows of [start, end) in the processed table at `table` with recomputed ones."""
-    from datetime import timedelta, timezone
+def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    """The current malformed messages of the backfilled ranges."""
+    return _current(spark, table, QUARANTINE_DDL)
 
-    from sensorline.functions import fs
 
+def _replace(new: DataFrame, table: str, ddl: str, start: datetime, end: datetime) -> None:
+    spark = new.sparkSession
     first, last = (t.astimezone(timezone.utc).date() for t in (start, end))
     days = [first + timedelta(days=i) for i in range((last - first).days + 1)]  # UTC days the range touches
-    new = processed_for_range(messages, start, end, clock_ms)
-    if fs.exists(spark, table):
-        stored = spark.read.parquet(table)
-        next_version = (stored.agg(F.max("version")).first()[0] or 0) + 1
-        kept = read_processed(spark, table).where(F.col("broker_day").isin(days)).where(
-            ~_in_range(F.col("broker_time"), start, end))
-        combined = kept.select(*PROCESSED_COLUMNS, "broker_time", "broker_day").unionByName(
-            new.select(*PROCESSED_COLUMNS, "broker_time", "broker_day"))
-    else:
-        next_version, combined = 0, new
-    (combined.withColumn("version", F.lit(next_version)).select(*STORED_COLUMNS)
-     .write.mode("append").partitionBy("broker_day", "version").parquet(table))
+    version = 0
+    if fs.exists(spark, os.path.join(table, DAYS_FOLDER)):
+        used = _stored(spark, table, ddl).select("version").unionByName(_recorded(spark, table).select("version"))
+        version = used.agg(F.max("version")).first()[0] + 1
+        kept = _current(spark, table, ddl).where(F.col("broker_day").isin(days)).where(~_in_range(F.col("broker_time"), start, end))
+        new = new.unionByName(kept.select(*new.columns))
+    _write_version(new, table, ddl, version, days)
+
+
+def replace_range(spark: SparkSession, table: str, messages: DataFrame, start: datetime, end: datetime,
+                  clock_ms: int | None = alerts.REPLAY_CLOCK_MS, quarantine: str | None = None) -> None:
+    """Replace the rows of [start, end) in the processed table at `table` with recomputed ones.
+
+    A day left without rows reads as empty. quarantine names a second table,
+    kept in the same way, for the range's malformed messages.
+    """
+    if quarantine:
+        _replace(quarantine_for_range(messages, start, end), quarantine, QUARANTINE_DDL, start, end)
+    _replace(processed_for_range(messages, start, end, clock_ms).select(*STORED_COLUMNS[:-1]), table, STORED_DDL, start, end)

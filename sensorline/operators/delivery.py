@@ -66,31 +66,40 @@ def compacted_topic(messages: DataFrame) -> DataFrame:
 def retry_duplicates(messages: DataFrame, within_ms: int = 60_000) -> DataFrame:
     """Retry copies: the same key and payload again in the same partition within a minute.
 
-    Copies of one payload are ordered by offset within (partition, key, value)
-    and broker-time buckets as wide as the retry window; each bucket also holds
-    the previous bucket's copies as context, so a payload repeated all day is
-    ordered one bucket at a time. Broker time grows with offset in a partition,
-    so the nearest earlier copy is the only candidate for the greatest earlier
-    offset inside the window.
+    The original is the copy with the greatest earlier offset whose broker time
+    is at most within_ms before, and not after, that of the retry. Copies of one
+    payload are compared within broker-time buckets as wide as the retry window;
+    each bucket also holds the previous bucket's copies as context. As a rule
+    the copy just before is the original. Only where it isn't, although another
+    earlier copy is recent enough (broker time ran backwards), are they searched.
     """
+    width = within_ms * 1000
     m = distinct_positions(
         messages.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
             "topic", "partition", "offset", "timestamp", "key", "value"
         )
-    ).withColumn("_b", F.floor(F.unix_micros("timestamp") / F.lit(within_ms * 1000)).cast("long"))
+    ).select("topic", "partition", "offset", F.unix_micros("timestamp").alias("_t"),
+             F.sha2(F.concat(F.encode(F.octet_length("key").cast("string"), "UTF-8"), F.lit(b":"), "key", "value"), 256).alias("_copy"))
+    m = m.withColumn("_b", F.floor(F.col("_t") / F.lit(width)).cast("long"))
     own = m.withColumn("_own", F.lit(True))
-    context = m.withColumn("_b", F.col("_b") + 1).withColumn("_own", F.lit(False))
-    w = Window.partitionBy("topic", "partition", "key", "value", "_b").orderBy("offset")
-    prev = own.unionByName(context).select(
-        "partition", "offset", "timestamp", "_own",
-        F.lag("offset").over(w).alias("original_offset"),
-        F.lag("timestamp").over(w).alias("_pt"),
-    ).where("_own")
-    delay = ms_between(F.col("timestamp"), F.col("_pt"))
-    close = F.unix_micros("timestamp") - F.unix_micros("_pt") <= within_ms * 1000
-    return prev.where(F.col("original_offset").isNotNull() & close).select(
-        "partition", "offset", "original_offset", delay.alias("delay_ms")
+    copies = own.unionByName(m.withColumn("_b", F.col("_b") + 1).withColumn("_own", F.lit(False)))
+    group = ["topic", "partition", "_copy", "_b"]
+    w = Window.partitionBy(*group).orderBy("offset")
+    seen = copies.select(
+        *group, "offset", "_t", "_own", F.lag("offset").over(w).alias("original_offset"), F.lag("_t").over(w).alias("_pt"),
+        F.max("_t").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_latest"),
+    ).where(F.col("_own") & (F.col("_latest") >= F.col("_t") - width))
+    near = (F.col("_t") - F.col("_pt")).between(0, width)
+    earlier = copies.select(*group, F.col("offset").alias("_o"), F.col("_t").alias("_ot"))
+    searched = (
+        seen.where(~near).select(*group, "offset", "_t").join(earlier, group)
+        .where((F.col("_o") < F.col("offset")) & (F.col("_t") - F.col("_ot")).between(0, width))
+        .groupBy("topic", "partition", "offset", "_t").agg(F.max(F.struct("_o", "_ot")).alias("_found"))
+        .select("partition", "offset", F.col("_found._o").alias("original_offset"), "_t", F.col("_found._ot").alias("_pt"))
     )
+    found = seen.where(near).select("partition", "offset", "original_offset", "_t", "_pt").unionByName(searched)
+    return found.select("partition", "offset", "original_offset",
+                        F.floor((F.col("_t") - F.col("_pt")) / F.lit(1000)).cast("long").alias("delay_ms"))
 
 
 def _successful_reports(send_log: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ are evaluated lazily per row).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,20 +116,37 @@ def device_readings(messages: DataFrame, on_error: str = "reject", dedup_horizon
     return valid.select("topic", "partition", "offset", "_r.*")
 
 
+def readings_with_field(messages: DataFrame, name: str, convert: Callable[[Column], Column]) -> DataFrame:
+    """Valid readings of known devices with one more top-level payload field, which not every device sends.
+
+    Columns: partition, offset, broker_time, deviceId and the field under its
+    name. convert (such as variant_double) turns the field's variant into a
+    value, null for other types. Of a repeated field the last value counts.
+    """
+    classified = classify_device_messages(messages.select("key", "value", "topic", "partition", "offset", "timestamp"))
+    field = F.from_json(F.col("value").cast("string"), f"`{name}` variant", J.STRICT)[name]
+    reading = F.when(F.col("reason").isNull() & F.col("deviceId").isNotNull(), F.struct(
+        F.col("timestamp").alias("broker_time"), "deviceId", convert(field).alias(name)))
+    return first_per_position(classified, reading, "_r").select("partition", "offset", "_r.*")
+
+
 def device_reading_table(messages: DataFrame) -> DataFrame:
     """The typed readings table: partition, offset, deviceId, temperature, humidity, timestamp."""
     return device_readings(messages).select("partition", "offset", "deviceId", "temperature", "humidity", "timestamp")
 
 
-def quarantine(messages: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def quarantine(messages: DataFrame, dedup_horizon: str | None = None, keep_time: bool = False) -> DataFrame:
     """Rejected readings-topic messages, one per position, with the first failing check.
 
+    keep_time adds their broker_time.
+
     For a stream, dedup_horizon bounds the deduplication state by broker time.
     """
     classified = classify_device_messages(
         messages.select("key", "value", "topic", "partition", "offset", "timestamp")
     )
-    rejected = F.when(F.col("reason").isNotNull(), F.struct("key", "value", "reason"))
+    rejected = F.when(F.col("reason").isNotNull(), F.struct(
+        "key", "value", "reason", *[F.col("timestamp").alias("broker_time")] * keep_time))
     bad = first_per_position(classified, rejected, "_q", dedup_horizon=dedup_horizon)
     return bad.select("partition", "offset", "_q.*")
 

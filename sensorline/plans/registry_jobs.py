@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorline.operators import registry
-from sensorline.plans.common import devices, readings, sites, tickets
+from sensorline.operators import fleet, registry
+from sensorline.plans.common import devices, raw, readings, sites, tickets
 
 
 def daily_site_alert_rate(spark: SparkSession, base: str) -> DataFrame:
@@ -108,3 +108,13 @@ SELECT d.day,
   (SELECT count(*) FROM maintenance_log m WHERE (m.closed_at AT TIME ZONE 'UTC')::DATE = d.day AND m.closed_at >= m.opened_at) AS closed
 FROM days d
 """
+
+
+def battery_health(spark: SparkSession, base: str) -> DataFrame:
+    """Battery voltage trend per device, and devices whose voltage fell before they went silent."""
+    return fleet.battery_health(raw(spark, base))
+
+
+def firmware_field_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Firmware versions in payloads against the registry's, per device and day."""
+    return fleet.firmware_field_drift(raw(spark, base), devices(spark, base))

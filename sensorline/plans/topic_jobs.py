@@ -104,7 +104,7 @@ WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value
 SELECT a."partition", a."offset", max(b."offset") AS original_offset,
        arg_max(floor((epoch_us(a."timestamp") - epoch_us(b."timestamp")) / 1000)::BIGINT, b."offset") AS delay_ms
 FROM d a JOIN d b ON a.topic = b.topic AND a."partition" = b."partition" AND a.key = b.key AND a.value = b.value
-  AND b."offset" < a."offset" AND epoch_us(a."timestamp") - epoch_us(b."timestamp") <= 60000000
+  AND b."offset" < a."offset" AND epoch_us(a."timestamp") - epoch_us(b."timestamp") BETWEEN 0 AND 60000000
 GROUP BY 1, 2
 """
 

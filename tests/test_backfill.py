@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from compare import assert_rows_equal
 from sensorline.operators import backfill
 from sensorline.plans import stream_jobs
+from sensorline.schemas import ENVELOPE
 from sensorline.session import load
 
 COLS = stream_jobs.ALERT_COLUMNS
@@ -36,3 +37,17 @@ def test_replace_range_is_idempotent_and_local(spark, sf_mid, tmp_path):
         expected = stream_jobs.alert_backfill(spark, sf_mid, start, end, clock_ms=2).count()
         assert inside.count() == expected
         assert t.count() == stream_jobs.alert_batch(spark, sf_mid).count()
+
+
+def test_emptied_day_and_quarantine(spark, tmp_path):
+    # Made-up messages: one reading on each of two days, one malformed message on the second.
+    day = datetime(2025, 3, 1, 12, tzinfo=timezone.utc)
+    rows = [(b"d", value, "t", 0, i, day + timedelta(days=i > 0), 0)
+            for i, value in enumerate((b'{"deviceId":"d","temperature":20}', b'{"deviceId":"d","temperature":40}', b"oops"))]
+    table, bad = str(tmp_path / "processed"), str(tmp_path / "bad")
+    start, end = day, day + timedelta(days=2)
+    for expected, messages in (([0, 1], rows), ([0], [rows[0], rows[2]]), ([], rows[2:])):
+        for _ in range(2):
+            backfill.replace_range(spark, table, spark.createDataFrame(messages, ENVELOPE), start, end, quarantine=bad)
+            assert sorted(r.offset for r in backfill.read_processed(spark, table).collect()) == expected
+            assert [(r.offset, r.reason) for r in backfill.read_quarantine(spark, bad).collect()] == [(2, "not_json")]
