@@ -101,12 +101,13 @@ class PieceModel:
                 if self.unigram:
                     total.append(total[-1] + self.score.get(c, self.unknown_score))
 
-        apart, joined, found = self.apart, self.joined, self.longer.iter("")
+        apart, joined = self.apart, self.joined
         for at in range(0, len(text), PART):
-            part = text[at:at + PART]
-            found.set(part)  # goes on within pieces that began in the part before
-            window += part
-            for end, piece in found:
+            window += text[at:at + PART]
+            # The search starts early enough for pieces that began in the part before.
+            for end, piece in self.longer.iter(text, max(0, at - self.longest), min(at + PART, len(text))):
+                if end < at:
+                    continue
                 end += 1 - gone
                 if len(last) <= end:
                     reach(end)
