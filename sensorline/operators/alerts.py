@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorline.functions.time import ts_of_ms
+from sensorline.schemas import PROCESSED_READING
+
 ALERT_THRESHOLD = 30.0
 # Processing clock used when a run must be reproducible (2024-02-01 00:00 UTC, epoch ms).
 REPLAY_CLOCK_MS = 1706745600000
@@ -61,6 +64,39 @@ def processed_messages(processed: DataFrame) -> DataFrame:
     )
 
 
+SOURCE_HEADERS = {"source-topic": "string", "source-partition": "int", "source-offset": "bigint"}
+
+
+def messages_with_source(processed: DataFrame) -> DataFrame:
+    """Processed records (with their topic) as unkeyed JSON messages whose headers name the source position."""
+    def header(name: str) -> Column:
+        return F.struct(F.lit(name).alias("key"), F.encode(F.col(name.removeprefix("source-")).cast("string"), "UTF-8").alias("value"))
+
+    return processed.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.encode(F.to_json(F.struct(*PROCESSED_FIELDS), _KEEP_NULLS), "UTF-8").alias("value"),
+        F.array(*map(header, SOURCE_HEADERS)).alias("headers"),
+    )
+
+
+def records_once(messages: DataFrame) -> DataFrame:
+    """Published records read back, one for each source position however often its message landed."""
+    headers = F.map_from_entries("headers")
+    source = [headers[name].cast("string").cast(kind).alias(name.replace("-", "_")) for name, kind in SOURCE_HEADERS.items()]
+    record = F.from_json(F.col("value").cast("string"), PROCESSED_READING)
+    return messages.select(*source, record.alias("_r")).dropDuplicates([n.replace("-", "_") for n in SOURCE_HEADERS]) \
+        .select(*[n.replace("-", "_") for n in SOURCE_HEADERS], "_r.*")
+
+
+def event_clock(device_ms: Column, broker_time: Column, ahead: str = "1 hour") -> Column:
+    """The event time that watermarks may trust: the device's, or the broker's if the device is too far ahead.
+
+    One device with a clock in the future would otherwise close every open window.
+    """
+    device_time = ts_of_ms(device_ms)
+    return F.when(device_time <= broker_time + F.expr(f"INTERVAL {ahead}"), device_time).otherwise(broker_time)
+
+
 def _numbers_as_json(value: Column) -> Column:
     """Infinite readings as a JSON number too large for a double, which readers take as infinite again."""
     return F.regexp_replace(value, r'"(temperature|humidity)":"(-?)Infinity"', '"$1":$21e999')

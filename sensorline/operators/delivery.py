@@ -195,9 +195,15 @@ def summarise_keys(devices: DataFrame, counters: int) -> DataFrame:
 
 
 def merge_key_summaries(summaries: DataFrame, counters: int) -> DataFrame:
-    """Merge summaries: sum per key, then cut once more to `counters` keys (bounded input)."""
-    merged = summaries.groupBy("device").agg(F.sum("estimated_messages").alias("estimated_messages"))
-    return merged.coalesce(1).mapInPandas(lambda it: _mg_finish(it, counters), "device string, estimated_messages long")
+    """Merge summaries: sum per key across the cluster, then cut once more to `counters` keys.
+
+    Only the counters + 1 largest sums meet in one task, however many summaries there were.
+    """
+    merged = summaries.groupBy("device").agg(F.sum("estimated_messages").alias("_n"))
+    top = merged.orderBy(F.desc("_n"), "device").limit(counters + 1)
+    everything = Window.partitionBy(F.lit(0))
+    cut = F.when(F.count(F.lit(1)).over(everything) > counters, F.min("_n").over(everything)).otherwise(F.lit(0))
+    return top.select("device", (F.col("_n") - cut).alias("estimated_messages")).where(F.col("estimated_messages") > 0)
 
 
 def approx_heavy_hitters(messages: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:
@@ -220,14 +226,4 @@ def approx_heavy_hitters(messages: DataFrame, share: float = 0.01, counters: int
     ).select("device", "estimated_messages")
 
 
-def _mg_finish(batches, counters):
-    parts = [pdf for pdf in batches]
-    if not parts:
-        return
-    pdf = pd.concat(parts)
-    s = pd.Series(pdf["estimated_messages"].values, index=pdf["device"].values).groupby(level=0).sum()
-    s = _mg_reduce(s.astype("int64"), counters)
-    yield pd.DataFrame({"device": s.index.astype(str), "estimated_messages": s.values.astype("int64")})
-
-
 ship_by_value(__name__)

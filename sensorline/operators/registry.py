@@ -2,13 +2,13 @@
 
 The registry grows with the fleet, so joins with it are left to the planner,
 which broadcasts it only under its size threshold and otherwise shuffles both
-sides (with adaptive skew-join splitting for hot devices). The site list is a
-fixed, small table and is always broadcast.
+sides (with adaptive skew-join splitting for hot devices). So are joins with the
+site list.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorline.functions.time import epoch_ms, local_hour_of_ms, utc_day_of_ms
@@ -41,7 +41,7 @@ def daily_site_alert_rate(readings: DataFrame, devices: DataFrame, sites: DataFr
     no_id = r.where(F.col("deviceId").isNull()).withColumn("site_id", F.lit(None).cast("string"))
     with_id = with_registry(r.where(F.col("deviceId").isNotNull()), devices, "left").select(*no_id.columns)
     j = with_id.unionByName(no_id).join(
-        F.broadcast(sites.select("site_id", F.lit(True).alias("_site_known"))), on="site_id", how="left"
+        sites.select("site_id", F.lit(True).alias("_site_known")), on="site_id", how="left"
     )
     site = F.when(F.col("_site_known").isNotNull(), F.col("site_id")).otherwise(F.lit("unassigned"))
     g = j.groupBy(site.alias("site_id"), utc_day_of_ms(F.col("timestamp")).alias("day")).agg(
@@ -83,7 +83,7 @@ def firmware_alert_rate(readings: DataFrame, devices: DataFrame) -> DataFrame:
 def site_hour_of_day_profile(readings: DataFrame, devices: DataFrame, sites: DataFrame) -> DataFrame:
     """Mean and max temperature per site and local hour of day (site time zone, DST aware)."""
     r = readings.where(F.col("timestamp").isNotNull())
-    j = with_registry(r, devices, "inner").join(F.broadcast(sites.select("site_id", "timezone")), on="site_id", how="inner")
+    j = with_registry(r, devices, "inner").join(sites.select("site_id", "timezone"), on="site_id", how="inner")
     t = F.col("temperature").cast("double")
     return j.groupBy("site_id", local_hour_of_ms(F.col("timestamp"), F.col("timezone")).alias("local_hour")).agg(
         F.count(F.lit(1)).alias("readings"), F.avg(t).alias("mean_temperature"), F.max(t).alias("max_temperature")
@@ -164,7 +164,7 @@ def key_payload_mismatch(readings: DataFrame) -> DataFrame:
 def enrich_processed(processed: DataFrame, devices: DataFrame, sites: DataFrame) -> DataFrame:
     """Processed readings with registry and site attributes; unregistered devices kept."""
     d = devices.select(F.col("device_id").alias("originalDeviceId"), "site_id", "model", "firmware")
-    s = F.broadcast(sites.select("site_id", "site_name", "timezone"))
+    s = sites.select("site_id", "site_name", "timezone")
     # Records without a device id skip the registry join instead of all hashing to one task.
     known = processed.where(F.col("originalDeviceId").isNotNull()).join(d, on="originalDeviceId", how="left")
     unknown = processed.where(F.col("originalDeviceId").isNull()).select(
@@ -203,3 +203,29 @@ def pre_fault_readings(readings: DataFrame, tickets: DataFrame, window_ms: int =
         F.max(tt).alias("max_temperature"),
         F.avg(tt).alias("mean_temperature"),
     )
+
+
+def site_peer_deviation(daily: DataFrame, devices: DataFrame) -> DataFrame:
+    """Each device's daily mean temperature against the median of the other devices at its site.
+
+    daily has one row per device_id and day. A site's devices are ranked by
+    their mean once a day; without the device itself, the middle ranks are those
+    of the whole site moved by one for devices at or below the middle.
+    """
+    placed = devices.where(F.col("site_id").isNotNull()).select("device_id", "site_id")
+    rows = daily.select("device_id", "day", "mean_temperature").join(placed, "device_id")
+    site = Window.partitionBy("site_id", "day")
+    ranked = rows.withColumn("_rank", F.row_number().over(site.orderBy("mean_temperature", "device_id"))) \
+        .withColumn("peers", F.count(F.lit(1)).over(site) - 1)
+    low, high = F.floor((F.col("peers") + 1) / 2), F.floor(F.col("peers") / 2) + 1  # middle ranks among the peers
+
+    def at(rank) -> F.Column:
+        return F.max(F.when(F.col("_rank") == rank, F.col("mean_temperature"))).over(site)
+
+    def peer(rank) -> F.Column:
+        return F.when(rank < F.col("_rank"), at(rank)).otherwise(at(rank + 1))
+
+    median = F.when(F.col("peers") > 0, (peer(low) + peer(high)) / 2)
+    return ranked.withColumn("peer_median", median).select(
+        "device_id", "day", "site_id", "mean_temperature", "peers", "peer_median",
+        (F.col("mean_temperature") - F.col("peer_median")).alias("deviation"))

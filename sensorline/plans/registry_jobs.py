@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorline.operators import fleet, registry
+from sensorline.operators import analytics, fleet, registry
 from sensorline.plans.common import devices, raw, readings, sites, tickets
 
 
@@ -13,6 +13,11 @@ def daily_site_alert_rate(spark: SparkSession, base: str) -> DataFrame:
     return registry.daily_site_alert_rate(readings(spark, base), devices(spark, base), sites(spark, base))
 
 
+def site_peer_deviation(spark: SparkSession, base: str) -> DataFrame:
+    """Daily mean temperature of each device against the median of its site's other devices."""
+    return registry.site_peer_deviation(analytics.daily_device_stats(readings(spark, base)), devices(spark, base))
+
+
 def site_model_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Alert counts by site and model with per-site subtotals and a grand total."""
     return registry.site_model_rollup(readings(spark, base), devices(spark, base))

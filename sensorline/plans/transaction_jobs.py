@@ -138,3 +138,42 @@ def unified_readings(spark: SparkSession, base: str) -> DataFrame:
         "temperature", "humidity",
     )
     return dev.unionByName(sen)
+
+
+def transaction_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Time from a transaction's first message to its marker, per producer and hour."""
+    return transactions.transaction_latency(*tx(spark, base))
+
+
+TRANSACTION_LATENCY_SQL = """
+WITH f AS (SELECT txn_id, min("timestamp") AS t, arg_min(producer_id, ("timestamp", "partition", "offset")) AS producer_id
+           FROM tx_messages WHERE txn_id IS NOT NULL GROUP BY 1),
+e AS (SELECT txn_id, max("timestamp") AS t, bool_or(marker = 'COMMIT') AS ok FROM tx_markers GROUP BY 1),
+l AS (SELECT producer_id, date_trunc('hour', f.t) AS hour, ok, (epoch_us(e.t) - epoch_us(f.t)) / 1000.0 AS ms
+      FROM f JOIN e USING (txn_id))
+SELECT producer_id, hour, count(*) AS transactions, count(*) FILTER (NOT ok) AS aborted,
+       avg(ms) AS mean_ms, median(ms) AS median_ms, max(ms) AS max_ms
+FROM l GROUP BY 1, 2
+"""
+
+
+def committed_read_delay(spark: SparkSession, base: str) -> DataFrame:
+    """When each committed message became readable, and the transaction that held it up."""
+    return transactions.committed_read_delay(*tx(spark, base))
+
+
+COMMITTED_READ_DELAY_SQL = """
+WITH s AS (SELECT topic, "partition", txn_id, min("offset") AS lo FROM tx_messages WHERE txn_id IS NOT NULL GROUP BY ALL),
+e AS (SELECT topic, "partition", txn_id, max("offset") AS hi, arg_max("timestamp", "offset") AS t FROM tx_markers GROUP BY ALL),
+h AS (SELECT * FROM s JOIN e USING (topic, "partition", txn_id)),
+m AS (SELECT topic, "partition", "offset", "timestamp", txn_id, row_number() OVER () AS r FROM tx_messages
+      WHERE txn_id IS NULL OR txn_id IN (SELECT txn_id FROM tx_markers WHERE marker = 'COMMIT')),
+b AS (SELECT m.topic, m."partition", m."offset", m.r, m.txn_id, m."timestamp" AS sent,
+             arg_max(h.txn_id, h.hi) AS by_txn, arg_max(h.t, h.hi) AS until
+      FROM m LEFT JOIN h ON h.topic = m.topic AND h."partition" = m."partition" AND h.lo <= m."offset" AND m."offset" < h.hi
+      GROUP BY ALL)
+SELECT topic, "partition", "offset", by_txn AS blocking_txn_id, coalesce(until, sent) AS readable_at,
+       CAST(floor((epoch_us(coalesce(until, sent)) - epoch_us(sent)) / 1000) AS BIGINT) AS delay_ms,
+       by_txn IS NOT NULL AND by_txn IS DISTINCT FROM txn_id AS held_by_other
+FROM b
+"""

@@ -22,9 +22,9 @@ ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 def distinct_positions(df: DataFrame, position: list[str] = POSITION) -> DataFrame:
     """One row per message position.
 
-    A hash aggregate on the position: map-side partial aggregation drops
-    co-located copies before the shuffle, and positions hash evenly, so no
-    single device or partition of the topic becomes a hot task.
+    Partial aggregation drops co-located copies before the shuffle, and
+    positions hash evenly, so no single device or partition of the topic
+    becomes a hot task.
     """
     return df.dropDuplicates(position)
 
@@ -63,15 +63,12 @@ def offset_ranges_frame(spark: SparkSession, ranges: Mapping[int, tuple[int, int
 def replay_offset_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     """Messages whose offset lies in [from_offset, to_offset) of their partition.
 
-    ranges has one row per partition, so it is bounded by the topic's partition
-    count and is broadcast; the scan keeps its Parquet filters on partition.
+    ranges has one row per partition. They become literal filters, so the scan
+    skips the row groups and files outside them.
     """
-    r = F.broadcast(ranges.select("partition", "from_offset", "to_offset"))
-    m = messages.select(*ENVELOPE_COLUMNS[:-1])
-    joined = m.join(r, on="partition", how="inner").where(
-        (F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("to_offset"))
-    )
-    return distinct_positions(joined.select("key", "value", "topic", "partition", "offset", "timestamp"))
+    wanted = [f"(`partition` = {p} AND `offset` >= {lo} AND `offset` < {hi})"
+              for p, lo, hi in ranges.select("partition", "from_offset", "to_offset").dropna().collect()]
+    return distinct_positions(messages.select(*ENVELOPE_COLUMNS[:-1]).where(" OR ".join(wanted) or "false"))
 
 
 def middle_offset_ranges(messages: DataFrame) -> DataFrame:
@@ -94,7 +91,8 @@ def messages_since(messages: DataFrame, start: datetime | Column) -> DataFrame:
 
     Like seeking a consumer by time: the start offset is the smallest offset
     whose broker time is >= start; later offsets are returned even when their
-    own broker time is earlier.
+    own broker time is earlier. The start offsets, one for each topic partition,
+    become literal filters of the scan.
     """
     start_col = start if isinstance(start, Column) else F.lit(start).cast("timestamp")
     m = messages.select("key", "value", "topic", "partition", "offset", "timestamp")
@@ -102,12 +100,14 @@ def messages_since(messages: DataFrame, start: datetime | Column) -> DataFrame:
         m.where(F.col("timestamp") >= start_col)
         .groupBy("topic", "partition")
         .agg(F.min("offset").alias("start_offset"))
-    )
-    # One row per topic partition: bounded by the partition count.
-    joined = m.join(F.broadcast(starts), on=["topic", "partition"], how="inner").where(
-        F.col("offset") >= F.col("start_offset")
-    )
-    return distinct_positions(joined.select("key", "value", "topic", "partition", "offset", "timestamp"))
+    ).dropna().collect()
+    first: dict[str, list[str]] = {}
+    for topic, partition, offset in starts:
+        first.setdefault(topic, []).append(f"(`partition` = {partition} AND `offset` >= {offset})")
+    wanted = F.lit(False)
+    for topic, parts in first.items():
+        wanted = wanted | ((F.col("topic") == topic) & F.expr(" OR ".join(parts)))
+    return distinct_positions(m.where(wanted))
 
 
 def capture_span(messages: DataFrame) -> tuple[datetime, datetime, datetime]:
@@ -181,6 +181,17 @@ def _glob_of(location: str) -> str:
     return location[:-1] + "[" + location[-1] + "]"
 
 
+def kafka_stream(spark: SparkSession, bootstrap: str, topic: str, committed_only: bool = False,
+                 starting: str = "earliest") -> DataFrame:
+    """A live topic as a stream of envelopes, for any job that takes a captured topic's stream.
+
+    Needs Spark's Kafka connector on the class path. committed_only leaves
+    messages of open and aborted transactions to the broker to hide.
+    """
+    options = kafka_source_options(bootstrap, topic, committed_only, starting)
+    return spark.readStream.format("kafka").options(**options).load().select(*ENVELOPE_COLUMNS)
+
+
 def kafka_source_options(bootstrap: str, topic: str, committed_only: bool = False, starting: str = "earliest") -> dict[str, str]:
     """Options for Spark's Kafka source reading one topic from its earliest offset."""
     opts = {

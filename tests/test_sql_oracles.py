@@ -27,6 +27,8 @@ CASES = [
     ("aborted_leakage", transaction_jobs.aborted_leakage, transaction_jobs.ABORTED_LEAKAGE_SQL, ["partition", "offset"]),
     ("open_transactions", transaction_jobs.open_transactions, transaction_jobs.OPEN_TRANSACTIONS_SQL, ["txn_id"]),
     ("aborted_resends", transaction_jobs.aborted_resends, transaction_jobs.ABORTED_RESENDS_SQL, ["partition", "offset"]),
+    ("transaction_latency", transaction_jobs.transaction_latency, transaction_jobs.TRANSACTION_LATENCY_SQL, ["producer_id", "hour"]),
+    ("committed_read_delay", transaction_jobs.committed_read_delay, transaction_jobs.COMMITTED_READ_DELAY_SQL, ["topic", "partition", "offset"]),
     ("send_reconciliation", send_jobs.send_reconciliation, send_jobs.SEND_RECONCILIATION_SQL, ["topic", "partition", "offset"]),
     ("delivery_error_summary", send_jobs.delivery_error_summary, send_jobs.DELIVERY_ERROR_SUMMARY_SQL, ["client_host", "hour", "error_kind"]),
     ("producer_daily_health", send_jobs.producer_daily_health, send_jobs.PRODUCER_DAILY_HEALTH_SQL, ["producer_id", "day"]),
