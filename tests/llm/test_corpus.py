@@ -118,6 +118,21 @@ def test_quality_measures_and_frequent_lines(spark, docs, rows):
     assert kept == {i: i < 30 or i == 50 for i in kept}  # nothing but the menu left, except on a host with one document
 
 
+def test_lines_count_documents_and_not_their_near_copies(spark):
+    rng = random.Random(6)
+    words = lambda n: ["".join(rng.choices("bcdfghjk", k=7)) for _ in range(n)]
+    menu, first, second = " ".join(words(40)), words(60), words(60)
+    texts = [(i, f"{menu}\n{' '.join(words(3))}", "menu") for i in range(25)]
+    for i in range(100, 400):  # one word differs
+        a, b = first.copy(), second.copy()
+        (a if i % 2 else b)[rng.randrange(60)] = words(1)[0]
+        texts.append((i, f"{' '.join(a)}\n{' '.join(b)}", "copies"))
+    texts += [(i, f"{' '.join(first)}\n{i}", "numbers") for i in range(500, 540)]
+    got = quality.quality_verdicts(spark.createDataFrame(texts, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.kept for r in got} == {i: i >= 100 for i, *_ in texts}
+    assert all(r.removed_chars == (len(menu) if r.doc_id < 100 else 0) for r in got)
+
+
 def test_shards(docs, rows):
     placed = sharding.sharded(docs, shards=3).collect()
     assert len(placed) == len(rows)
