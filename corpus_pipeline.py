@@ -18,7 +18,7 @@ from sensorline.session import table_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents that the quality rules keep."""
+    """The documents that the quality rules keep, without the lines frequent on their host."""
     return keep_good_documents(docs)
 
 

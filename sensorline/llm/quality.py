@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from sensorline.llm.common import keep_rows, staged
+from sensorline.llm.common import staged, text_key
 from sensorline.session import table_path
 
 SPACE = r"[ \t-\r]+"  # code points 0x20 and 0x09 to 0x0D
@@ -107,7 +107,7 @@ def frequent_lines(rows: DataFrame, held: DataFrame, max_line_documents: int) ->
 
 def quality_verdicts(docs: DataFrame, host: str = "source", max_line_documents: int = MAX_LINE_DOCUMENTS,
                      min_left_percent: int = MIN_LEFT_PERCENT) -> DataFrame:
-    """One row per row of docs with its measures, line_chars, removed_chars, base_failed and kept.
+    """One row per row of docs: its measures, line_chars, removed_chars, removed_lines (hashes), base_failed and kept.
 
     docs needs doc_id, text and the host column. A normalised line that more than
     max_line_documents documents of one host hold is removed, and a document
@@ -129,7 +129,8 @@ def quality_verdicts(docs: DataFrame, host: str = "source", max_line_documents:
     )
     held = staged(lines.join(common, ["host", "line"]), "common-lines")
     frequent = frequent_lines(rows, held, max_line_documents)
-    removed = held.join(frequent, ["host", "line"]).groupBy("row_id").agg(F.sum("chars").alias("removed_chars"))
+    removed = held.join(frequent, ["host", "line"]).groupBy("row_id").agg(
+        F.sum("chars").alias("removed_chars"), F.collect_set("line").alias("removed_lines"))
     line_chars = F.aggregate("lines", F.lit(0).cast("bigint"), lambda n, line: n + line["chars"])
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     left = F.col("line_chars") - F.col("removed_chars")
@@ -141,9 +142,31 @@ def quality_verdicts(docs: DataFrame, host: str = "source", max_line_documents:
     )
 
 
+def without_lines(text: Column, hashes: Column) -> Column:
+    """text without the lines whose normalised form has one of the hashes."""
+    left = F.zip_with(F.split(text, "\n"), plain_lines(text), lambda line, plain: F.when(
+        ~F.array_contains(hashes, F.xxhash64(plain)), line))
+    return F.array_join(left, "\n")  # leaves out nulls
+
+
 def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
-    """docs, all columns, without the documents that the quality rules reject."""
-    return keep_rows(docs, quality_verdicts(docs, host).filter("kept"))
+    """The documents that the quality rules keep, all columns, each text without its host's frequent lines.
+
+    n_chars, if docs has it, follows the text where lines were removed.
+    """
+    good = quality_verdicts(docs, host).filter("kept").select(
+        F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), F.col("host").alias("__host"),
+        F.col("removed_lines").alias("__lines")).dropDuplicates(["__id", "__key", "__host"])
+    rows = docs.join(
+        good,
+        (text_key(docs["text"]) == F.col("__key")) & docs["doc_id"].eqNullSafe(F.col("__id"))
+        & (F.coalesce(docs[host].cast("string"), F.lit("")) == F.col("__host")))
+    changed = F.col("__lines").isNotNull()
+    rows = rows.withColumn("text", F.when(changed, without_lines(F.col("text"), F.col("__lines"))).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        rows = rows.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
+    return rows.select(docs.columns)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -133,6 +133,18 @@ def test_lines_count_documents_and_not_their_near_copies(spark):
     assert all(r.removed_chars == (len(menu) if r.doc_id < 100 else 0) for r in got)
 
 
+def test_kept_documents_lose_their_frequent_lines(spark):
+    rng = random.Random(7)
+    line = lambda n: " ".join("".join(rng.choices("bcdfghjk", k=7)) for _ in range(n))
+    own = {i: (line(30), line(30)) for i in range(32)}
+    texts = [(i, f"{a}\n\n* Page {i}: Menu!\n{b}\n", "a" if i < 30 else None, 7) for i, (a, b) in own.items()]
+    made = spark.createDataFrame([*texts, texts[0], (90, "short", "a", 5)], "doc_id long, text string, source string, n_chars int")
+    left = quality.keep_good_documents(made)
+    want = [(i, f"{a}\n\n{b}\n", "a", len(f"{a}\n\n{b}\n")) for i, (a, b) in own.items() if i < 30]
+    assert left.schema == made.schema
+    assert Counter(map(tuple, left.collect())) == Counter([*want, want[0], *texts[30:]])
+
+
 def test_shards(docs, rows):
     placed = sharding.sharded(docs, shards=3).collect()
     assert len(placed) == len(rows)
