@@ -28,14 +28,19 @@ REMEMBERED = 500_000  # words in each of two generations
 
 
 class WordEncoder:
-    """Encodes texts with one tokenizer file, remembering the ids of recent words."""
+    """Encodes texts with one tokenizer file, remembering the ids of recent words.
 
-    def __init__(self, path: str):
+    plain takes the strings of special tokens in a text as ordinary text; otherwise they
+    become special tokens, as in a plain call of the library.
+    """
+
+    def __init__(self, path: str, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = plain
+        self.special = [] if plain else [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if self.vocabulary <= 1 << 16 else "<u4")
         with_space, without = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in (" a", "a"))
@@ -59,7 +64,11 @@ class WordEncoder:
                 self.recent[word] = np.array(code.ids, self.dtype).tobytes()
 
     def ids(self, text: str) -> np.ndarray:
-        """All ids of text, without special tokens."""
+        """All ids of text, with no special tokens added."""
+        if self.special:
+            lowered = text.lower()
+            if any(token in lowered for token in self.special):  # such a token also changes how the text beside it is split
+                return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
         found, start = [], 0
         while start < len(text):
             cut = CUT.search(text, start + RUN) if len(text) > start + RUN else None
@@ -71,9 +80,9 @@ class WordEncoder:
         return np.frombuffer(b"".join(found), self.dtype)
 
 
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, plain: bool = False) -> WordEncoder:
     """The worker's encoder for the tokenizer file at path."""
-    return worker_cached(f"tokens:{path}", lambda: WordEncoder(path))
+    return worker_cached(f"tokens:{path}:{plain}", lambda: WordEncoder(path, plain))
 
 
 def encoded(texts: Iterator[str | None], path: str, end_id: int) -> Iterator[np.ndarray]:
