@@ -58,18 +58,18 @@ def quarantine_for_range(messages: DataFrame, start: datetime, end: datetime) ->
     return rejected.withColumn("broker_day", utc_day_of_ts(F.col("broker_time")))
 
 
-def _write_version(rows: DataFrame, table: str, ddl: str, version: int, days: list[date] | None = None) -> None:
+def write_days(rows: DataFrame, table: str, ddl: str, version: int, days: list[date] | None = None) -> None:
     """Add a version of the given days (none: those of rows), then record it, which makes readers see it."""
     spark = rows.sparkSession
     (rows.withColumn("version", F.lit(version)).write.mode("append").partitionBy("broker_day", "version").parquet(table))
     if days is None:
-        written = _stored(spark, table, ddl).select("broker_day", "version").distinct()
+        written = _all_versions(spark, table, ddl).select("broker_day", "version").distinct()
     else:
         written = spark.createDataFrame([(day, version) for day in days], DAYS_DDL)
     written.coalesce(1).write.mode("append").parquet(os.path.join(table, DAYS_FOLDER))  # one row for each day
 
 
-def _stored(spark: SparkSession, table: str, ddl: str) -> DataFrame:
+def _all_versions(spark: SparkSession, table: str, ddl: str) -> DataFrame:
     """Every version of every day; the given schema also reads a table without rows."""
     return spark.read.schema(ddl).parquet(table)
 
@@ -78,39 +78,46 @@ def _recorded(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(DAYS_DDL).parquet(os.path.join(table, DAYS_FOLDER))
 
 
-def _current(spark: SparkSession, table: str, ddl: str) -> DataFrame:
+def current_days(spark: SparkSession, table: str, ddl: str) -> DataFrame:
+    """The highest recorded version of each day."""
     latest = _recorded(spark, table).groupBy("broker_day").agg(F.max("version").alias("version"))
-    return _stored(spark, table, ddl).join(latest, on=["broker_day", "version"], how="left_semi")
+    return _all_versions(spark, table, ddl).join(latest, on=["broker_day", "version"], how="left_semi")
 
 
 def write_processed(processed_with_time: DataFrame, table: str) -> None:
     """First load of the processed table: version 0 of every broker day."""
     if fs.exists(processed_with_time.sparkSession, table):
         raise FileExistsError(f"{table} already exists; use replace_range")
-    _write_version(processed_with_time.select(*STORED_COLUMNS[:-1]), table, STORED_DDL, 0)
+    write_days(processed_with_time.select(*STORED_COLUMNS[:-1]), table, STORED_DDL, 0)
 
 
 def read_processed(spark: SparkSession, table: str) -> DataFrame:
     """The current processed table: the highest recorded version of each broker day."""
-    return _current(spark, table, STORED_DDL)
+    return current_days(spark, table, STORED_DDL)
 
 
 def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
     """The current malformed messages of the backfilled ranges."""
-    return _current(spark, table, QUARANTINE_DDL)
+    return current_days(spark, table, QUARANTINE_DDL)
+
+
+def next_version(spark: SparkSession, table: str, ddl: str) -> int:
+    """The version that a new write of any day gets; 0 for a new table."""
+    if not fs.exists(spark, os.path.join(table, DAYS_FOLDER)):
+        return 0
+    used = _all_versions(spark, table, ddl).select("version").unionByName(_recorded(spark, table).select("version"))
+    return used.agg(F.max("version")).first()[0] + 1
 
 
 def _replace(new: DataFrame, table: str, ddl: str, start: datetime, end: datetime) -> None:
     spark = new.sparkSession
     first, last = (t.astimezone(timezone.utc).date() for t in (start, end))
     days = [first + timedelta(days=i) for i in range((last - first).days + 1)]  # UTC days the range touches
-    version = 0
-    if fs.exists(spark, os.path.join(table, DAYS_FOLDER)):
-        used = _stored(spark, table, ddl).select("version").unionByName(_recorded(spark, table).select("version"))
-        version = used.agg(F.max("version")).first()[0] + 1
-        kept = _current(spark, table, ddl).where(F.col("broker_day").isin(days)).where(~_in_range(F.col("broker_time"), start, end))
+    version = next_version(spark, table, ddl)
+    if version:
+        kept = current_days(spark, table, ddl).where(F.col("broker_day").isin(days)).where(~_in_range(F.col("broker_time"), start, end))
         new = new.unionByName(kept.select(*new.columns))
-    _write_version(new, table, ddl, version, days)
+    write_days(new, table, ddl, version, days)
 
 
 def replace_range(spark: SparkSession, table: str, messages: DataFrame, start: datetime, end: datetime,

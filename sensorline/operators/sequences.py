@@ -30,7 +30,8 @@ def device_series(readings: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(order_col: str, bucket_ms: int) -> Column:
+def time_bucket(order_col: str, bucket_ms: int) -> Column:
+    """Number of the time range that a row falls in; it never decreases with time."""
     return F.floor(F.col(order_col) / F.lit(bucket_ms)).cast("long")
 
 
@@ -41,7 +42,7 @@ def with_neighbours(df: DataFrame, keys: list[str], order: list[str], carry: lis
     order[0] must be a numeric time column; buckets are ranges of it.
     """
     b = "_bucket"
-    staged = df.withColumn(b, _bucket(order[0], bucket_ms)).withColumn("_rec", F.struct(*carry))
+    staged = df.withColumn(b, time_bucket(order[0], bucket_ms)).withColumn("_rec", F.struct(*carry))
     w = Window.partitionBy(*keys, b).orderBy(*order)
     if prev:
         staged = staged.withColumn("_prev_in", F.lag("_rec").over(w))
@@ -112,7 +113,7 @@ def alert_episodes(readings: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> D
         "_start", (F.col("alert") & F.coalesce(~F.col("prev_alert"), F.lit(True))).cast("long")
     )
     numbered = with_running(starts, ["device_id"], READING_ORDER, "_start", "sum", "episode",
-                            _bucket("reading_ms", bucket_ms), include_current=True)
+                            time_bucket("reading_ms", bucket_ms), include_current=True)
     order = F.struct(*READING_ORDER)
     first = F.min_by(F.struct("partition", "offset", "reading_ms"), order)
     return numbered.where("alert").groupBy("device_id", "episode").agg(
@@ -140,7 +141,7 @@ def alert_storms(readings: DataFrame, window_ms: int = 600_000, min_alerts: int
         raise ValueError("window must not be longer than the bucket")
     a = device_series(readings).where(is_alert(F.col("temperature"))).select(
         "device_id", "partition", "offset", "reading_ms"
-    ).withColumn("_b", _bucket("reading_ms", bucket_ms))
+    ).withColumn("_b", time_bucket("reading_ms", bucket_ms))
     own = a.withColumn("_own", F.lit(True))
     halo = a.where(F.col("reading_ms") >= (F.col("_b") + 1) * bucket_ms - window_ms + 1).withColumn(
         "_b", F.col("_b") + 1
@@ -321,7 +322,7 @@ def ewma_temperature(readings: DataFrame, alpha: float = EWMA_ALPHA, bucket_ms:
         raise ValueError("only the standard smoothing factor is supported")
     s = device_series(readings).select(
         "device_id", "partition", "offset", "reading_ms", F.col("temperature").cast("double").alias("temperature")
-    ).withColumn("_bucket", _bucket("reading_ms", bucket_ms))
+    ).withColumn("_bucket", time_bucket("reading_ms", bucket_ms))
     ordered = s.repartition("device_id", "_bucket").sortWithinPartitions(
         "device_id", "_bucket", "reading_ms", "partition", "offset"
     )

@@ -32,9 +32,12 @@ def latest_state(readings: DataFrame) -> DataFrame:
     )
 
 
-def merge_state(current: DataFrame, update: DataFrame) -> DataFrame:
-    """Upsert: combine a stored state table with the state of a new batch of readings."""
-    both = current.unionByName(update)
+STATE_DDL = ("device_id string, last_reading_ms bigint, temperature float, humidity float, alert_status string, "
+             "last_partition int, last_offset bigint, readings bigint")
+
+
+def merge_state(both: DataFrame) -> DataFrame:
+    """Upsert: one row per device from the rows of a stored state table and those of a new batch."""
     order = F.struct("last_reading_ms", "last_partition", "last_offset")
     g = both.groupBy("device_id").agg(
         F.max_by(F.struct("last_reading_ms", "temperature", "humidity", "alert_status", "last_partition",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorline.operators import alerts, analytics, ingest, sequences
+from sensorline.operators import alerts, analytics, ingest, notifications, sequences
 from sensorline.plans.common import raw, readings
 
 
@@ -117,6 +117,11 @@ def alert_episodes(spark: SparkSession, base: str) -> DataFrame:
     return sequences.alert_episodes(readings(spark, base))
 
 
+def alert_notifications(spark: SparkSession, base: str, quiet_ms: int = 3_600_000) -> DataFrame:
+    """Alerts that notify someone: a device's first, then the first after each hour of quiet, with the alerts held back."""
+    return notifications.alert_notifications(readings(spark, base), quiet_ms)
+
+
 def alert_storms(spark: SparkSession, base: str) -> DataFrame:
     """Alert readings with at least five alerts of the device in the preceding ten minutes."""
     return sequences.alert_storms(readings(spark, base))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorline.operators import alerts, ingest, transactions
+from sensorline.functions.time import ts_of_ms
+from sensorline.operators import alerts, ingest, nearest, transactions
 from sensorline.plans.common import tx
 from sensorline.sources import topics
 
@@ -128,7 +129,7 @@ def unified_readings(spark: SparkSession, base: str) -> DataFrame:
 
     dev = readings(spark, base).select(
         F.lit("device").alias("source"), "partition", "offset", F.col("deviceId").alias("device_id"),
-        F.timestamp_micros(F.col("timestamp") * 1000).alias("reading_time"),
+        ts_of_ms(F.col("timestamp")).alias("reading_time"),
         F.col("temperature").cast("double").alias("temperature"),
         F.col("humidity").cast("double").alias("humidity"),
     )
@@ -140,6 +141,11 @@ def unified_readings(spark: SparkSession, base: str) -> DataFrame:
     return dev.unionByName(sen)
 
 
+def feed_cross_check(spark: SparkSession, base: str) -> DataFrame:
+    """Each committed sensor reading beside the same device's nearest device reading in time."""
+    return nearest.feed_cross_check(unified_readings(spark, base))
+
+
 def transaction_latency(spark: SparkSession, base: str) -> DataFrame:
     """Time from a transaction's first message to its marker, per producer and hour."""
     return transactions.transaction_latency(*tx(spark, base))
