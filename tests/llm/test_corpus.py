@@ -167,7 +167,7 @@ def test_word_ids_equal_whole_text_ids(name, monkeypatch):
     texts = ["".join(rng.choices(marks, k=rng.randint(0, 40))) for _ in range(3000)]
     for run in (1 << 20, 7):
         monkeypatch.setattr(tokens, "RUN", run)
-        for text, code in zip(texts, encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+        for text, code in zip(texts, library.encode_batch_fast(texts, add_special_tokens=False)):
             assert encoder.ids(text).tolist() == code.ids, text
 
 
