@@ -19,13 +19,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sensorline.llm.common import small_batches, staged, worker_cached
+from sensorline.llm.common import join_counted, small_batches, staged, worker_cached
 from sensorline.llm.tokens import CUT, word_encoder
 from sensorline.session import table_path
 
 STRETCH = 1 << 18  # characters of a text that one task tokenizes at a time
 FAN = 8  # fragments composed at a time
-HEAVY = 4096  # a pair in over one HEAVYth of all rows is joined by broadcast: there are fewer than HEAVY of them
 MARK = "▁"
 NONE = np.empty(0, np.int64)
 
@@ -257,11 +256,7 @@ def token_links(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     highest = pairs.groupBy(b_id.alias("b")).agg(F.max("total").alias("highest"))
     known = pairs.withColumn("b", b_id).join(highest, "b").select(
         "pair", "total", (F.col("total") == F.col("highest")).alias("best"), "texts")
-    limit = (pairs.agg(F.sum("texts")).first()[0] or 0) / HEAVY
-    heavy = known.filter(F.col("texts") > limit).drop("texts")
-    rest = known.filter(F.col("texts") <= limit).drop("texts")
-    common = links.join(F.broadcast(heavy), "pair", "left")
-    scored = common.filter("total is not null").union(common.filter("total is null").drop("total", "best").join(rest, "pair"))
+    scored = join_counted(links, known, ["pair"], "texts")
     sums = scored.groupBy("row_id").agg(
         F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"), F.sum(F.col("n") * F.col("total")).alias("count_sum"))
     return texts.drop("pairs", "counts").join(sums, "row_id", "left").fillna(0, ["n_best", "count_sum"]).select(

@@ -46,6 +46,20 @@ def keep_rows(docs: DataFrame, kept: DataFrame, once: bool = False) -> DataFrame
     return rows.drop("__text_key")
 
 
+HEAVY = 4096
+
+
+def join_counted(rows: DataFrame, counted: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """rows joined with counted, which has one row for each of the keys and, in count, how many of rows have it.
+
+    Keys that over one HEAVYth of all rows have are joined by broadcast, so they make no hot task.
+    There are fewer than HEAVY of them.
+    """
+    least = (counted.agg(F.sum(count)).first()[0] or 0) / HEAVY
+    heavy, others = F.broadcast(counted.filter(F.col(count) > least)), counted.filter(F.col(count) <= least)
+    return rows.join(heavy, keys).unionByName(rows.join(heavy.select(keys), keys, "left_anti").join(others, keys)).drop(count)
+
+
 def worker_cached(name: str, make: Callable):
     """make()'s result, kept by name for all tasks that one Python worker process runs."""
     store = sys.modules.setdefault("_sensorline_worker", types.ModuleType("_sensorline_worker")).__dict__

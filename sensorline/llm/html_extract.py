@@ -25,7 +25,8 @@ from sensorline.llm.html_layouts import composed_page
 from sensorline.session import table_path
 
 #: Elements whose content is never shown as text of the page.
-HIDDEN = "script|style|title|template|noscript|iframe|textarea|select|svg|math|object|canvas"
+HIDDEN = frozenset("script style title template noscript iframe textarea select svg object canvas".split())
+RAW = frozenset("script style title noscript iframe textarea".split())  # of these, those that a slash before the > doesn't end
 #: Elements that start and end a block of text.
 BLOCKS = frozenset(
     "html body address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer "
@@ -36,8 +37,11 @@ ENDED_BY = {
     "p": BLOCKS - {"body", "html"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr", "tbody"},
     "th": {"td", "th", "tr", "tbody"}, "tr": {"tr", "tbody", "tfoot"}, "thead": {"tbody", "tfoot"}, "tbody": {"tbody", "tfoot"},
 }
-HIDDEN_START = re.compile(rf"<({HIDDEN})\b[^>]*>", re.I)
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
+MARKUP_START = re.compile("<(?:/?[a-zA-Z]|[!?])")
+TAG = r"<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)(%s)>"
+MARKUP = re.compile(TAG % r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+""")
+UNQUOTED = re.compile(TAG % "[^>]*")  # for tags with an odd quotation mark
+MOST_ODD = 16  # such tags, after which quotation marks no longer count: each costs a search through the rest of the page
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 MARK = re.compile(r'\bdata-text="(main|other)"')  # in training pages
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -46,6 +50,39 @@ TRAINING_PAGES = 600
 TREES, DEPTH, BINS, RATE = 40, 4, 32, 0.3
 
 
+def markup(source: str) -> Iterator[tuple[str, str, str, str]]:
+    """(text before, slash of an end tag, name in lower case, attributes) of each tag, and the last text with an empty name.
+
+    Comments, declarations and hidden elements are passed over. Takes time in proportion to the page,
+    also where tags, quotation marks or comments never end.
+    """
+    at = shown = odd = 0
+    last = source.rfind(">")
+    while start := MARKUP_START.search(source, at):
+        at = start.start()
+        if source.startswith("<!--", at):
+            end = source.find("-->", at + 4)
+            yield source[shown:at], "", "", ""
+            at = shown = end + 3 if end >= 0 else len(source)
+            continue
+        found = MARKUP.match(source, at) if odd < MOST_ODD and at < last else None
+        if not found and at < last:
+            odd += 1
+            found = UNQUOTED.match(source, at)
+        if not found:
+            at += 1
+            continue
+        text, tag = source[shown:at], (found[2] or "").lower()
+        at = shown = found.end()
+        if not found[1] and tag in HIDDEN:
+            if tag in RAW or not found[3].endswith("/"):
+                end = re.compile(rf"</{tag}\s*>", re.I).search(source, at)
+                at = shown = end.end() if end else len(source)
+            tag = ""
+        yield text, found[1] or "", tag, found[3] or ""
+    yield source[shown:], "", "", ""
+
+
 class Page:
     """The block elements of a page, in page order, and its blocks of text."""
 
@@ -53,21 +90,9 @@ class Page:
         self.tag, self.names, self.parent, self.depth, self.mark = ["html"], [()], [-1], [0], ["other"]
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters inside links
         self.open, self.parts, self.linked, self.in_link = [0], [], 0, False
-        at, size = 0, len(source)
-        while at < size:
-            found = MARKUP.search(source, at)
-            self.text(source[at:found.start() if found else size])
-            if not found:
-                break
-            at = found.end()
-            closing, tag, attributes = (found[1], found[2], found[3]) if found[2] else (found[4], found[5], found[6])
-            if not tag:
-                continue
-            tag = tag.lower()
-            if not closing and HIDDEN_START.match(source, found.start()):
-                end = re.compile(rf"</{tag}\s*>", re.I).search(source, at)
-                at = end.end() if end else size
-            elif tag in BLOCKS:
+        for text, closing, tag, attributes in markup(source):
+            self.text(text)
+            if tag in BLOCKS:
                 self.end_block()
                 self.close(tag) if closing else self.start(tag, attributes)
             elif tag == "a":

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from sensorline.llm.common import staged, text_key
+from sensorline.llm.common import join_counted, staged, text_key
 from sensorline.session import table_path
 
 SPACE = r"[ \t-\r]+"  # code points 0x20 and 0x09 to 0x0D
@@ -19,8 +19,6 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 MAX_LINE_DOCUMENTS = 20
 MIN_LEFT_PERCENT = 30
-SHINGLE = 4  # words
-MARKS = 4  # shingles kept of each line
 
 
 def plain_lines(text: Column) -> Column:
@@ -29,13 +27,6 @@ def plain_lines(text: Column) -> Column:
     return F.transform(F.split(words, "\n"), F.trim)
 
 
-def _marks(hashes: Column) -> Column:
-    """The smallest hashes of a line's shingles; a line shorter than a shingle has one, of all its words."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - SHINGLE, F.lit(0)))
-    shingles = F.transform(starts, lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(SHINGLE)]))
-    return F.slice(F.sort_array(shingles), 1, MARKS)
-
-
 def _window_hash(hashes: Column, start: Column) -> Column:
     return F.xxhash64(*[F.get(hashes, start + k) for k in range(WINDOW)])
 
@@ -48,8 +39,7 @@ def measured(docs: DataFrame, host: str = "source") -> DataFrame:
         F.array_remove(F.split(text, SPACE), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]")).alias("lines"),
         F.transform(F.filter(plain_lines(text), lambda line: line != ""), lambda line: F.struct(
-            F.xxhash64(line).alias("line"), F.char_length(line).alias("chars"),
-            F.transform(F.split(line, " "), lambda w: F.xxhash64(w)).alias("hashes"))).alias("plain_lines"),
+            F.xxhash64(line).alias("line"), F.char_length(line).alias("chars"))).alias("lines_found"),
     )
     rows = rows.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
     rows = rows.withColumn("windows", F.when(
@@ -73,36 +63,19 @@ def measured(docs: DataFrame, host: str = "source") -> DataFrame:
         (F.char_length("text") - F.char_length(F.translate("text", SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("bigint").alias("n_repeat_words"),
-        F.xxhash64("plain_lines.line").alias("lines_key"),
-        F.transform("plain_lines", lambda line: F.struct(line["line"], line["chars"], _marks(line["hashes"]).alias("marks")))
-        .alias("lines"),
+        F.xxhash64("lines_found.line").alias("lines_key"), F.col("lines_found").alias("lines"),
     )
 
 
-def frequent_lines(rows: DataFrame, held: DataFrame, max_line_documents: int) -> DataFrame:
-    """(host, line) of the lines that more than max_line_documents documents of a host hold, copies counted once.
+def frequent_lines(lines: DataFrame, max_line_documents: int) -> DataFrame:
+    """(host, line, first_text, holders) of the lines that more than max_line_documents different texts of a host hold.
 
-    rows is the result of measured; held has row_id, host, lines_key and line where
-    more than max_line_documents different texts of the host hold the line. A text
-    is a near copy if it has other lines too and each of them shares a mark with
-    more than max_line_documents texts: it then says nothing of its own. Near
-    copies with the same smallest shared mark count once.
+    first_text is the lines_key of the text with the smallest doc_id, holders the number of rows.
     """
-    texts = staged(
-        held.groupBy("host", "lines_key").agg(F.min("row_id").alias("row_id"), F.collect_set("line").alias("common"))
-        .join(rows.select("row_id", "lines"), "row_id"), "line-holders")
-    marks = texts.select("row_id", "host", F.explode(F.array_distinct(F.flatten("lines.marks"))).alias("mark"))
-    shared = marks.groupBy("host", "mark").agg(F.count("*").alias("texts")).filter(F.col("texts") > max_line_documents)
-    shared_marks = marks.join(shared, ["host", "mark"]).groupBy("row_id").agg(F.collect_set("mark").alias("shared"))
-    others = F.filter("lines", lambda line: ~F.array_contains("common", line["line"]))
-    near_copy = (F.size(others) > 0) & F.forall(others, lambda line: F.arrays_overlap(line["marks"], "shared"))
-    return (
-        texts.join(shared_marks, "row_id", "left")
-        .select("host", F.when(near_copy, F.array_min("shared")).otherwise(F.col("lines_key")).alias("document"),
-                F.explode("common").alias("line"))
-        .distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
-        .filter(F.col("documents") > max_line_documents).select("host", "line")
-    )
+    texts = lines.groupBy("host", "line", "lines_key").agg(F.count("*").alias("rows"), F.min("doc_id").alias("doc_id"))
+    return texts.groupBy("host", "line").agg(
+        F.count("*").alias("texts"), F.min(F.struct("doc_id", "lines_key"))["lines_key"].alias("first_text"), F.sum("rows").alias("holders"),
+    ).filter(F.col("texts") > max_line_documents).drop("texts")
 
 
 def quality_verdicts(docs: DataFrame, host: str = "source", max_line_documents: int = MAX_LINE_DOCUMENTS,
@@ -112,25 +85,18 @@ def quality_verdicts(docs: DataFrame, host: str = "source", max_line_documents:
     docs needs doc_id, text and the host column. A normalised line that more than
     max_line_documents documents of one host hold is removed, and a document
     with less than min_left_percent of its line characters left is rejected.
-    Texts with equal normalised lines count once for a line, and so do near copies
-    (see frequent_lines), so a group of copies doesn't make its own lines frequent.
-    base_failed marks texts
+    Texts with equal normalised lines count once for a line. The first document that holds a line keeps
+    it, so the passages that documents share stay in one of them. base_failed marks texts
     under 20 words and texts with over 30 % of their words in repeated windows.
     A null text counts as empty and fails; null hosts form one host; repeated
     rows each get their row.
     """
     rows = staged(measured(docs, host), "text-measures")
-    lines = rows.select("row_id", "host", "lines_key", F.explode("lines").alias("l")) \
-        .select("row_id", "host", "lines_key", "l.line", "l.chars")
-    common = (
-        lines.groupBy("host", "line", "lines_key").agg(F.lit(1).alias("one"))
-        .groupBy("host", "line").agg(F.count("*").alias("texts"))
-        .filter(F.col("texts") > max_line_documents).select("host", "line")
-    )
-    held = staged(lines.join(common, ["host", "line"]), "common-lines")
-    frequent = frequent_lines(rows, held, max_line_documents)
-    removed = held.join(frequent, ["host", "line"]).groupBy("row_id").agg(
-        F.sum("chars").alias("removed_chars"), F.collect_set("line").alias("removed_lines"))
+    lines = rows.select("row_id", "doc_id", "host", "lines_key", F.explode("lines").alias("l")) \
+        .select("row_id", "doc_id", "host", "lines_key", "l.line", "l.chars")
+    frequent = staged(frequent_lines(lines, max_line_documents), "frequent-lines")
+    removed = join_counted(lines, frequent, ["host", "line"], "holders").filter(F.col("lines_key") != F.col("first_text")) \
+        .groupBy("row_id").agg(F.sum("chars").alias("removed_chars"), F.collect_set("line").alias("removed_lines"))
     line_chars = F.aggregate("lines", F.lit(0).cast("bigint"), lambda n, line: n + line["chars"])
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     left = F.col("line_chars") - F.col("removed_chars")

@@ -8,6 +8,7 @@ import io
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -118,19 +119,17 @@ def test_quality_measures_and_frequent_lines(spark, docs, rows):
     assert kept == {i: i < 30 or i == 50 for i in kept}  # nothing but the menu left, except on a host with one document
 
 
-def test_lines_count_documents_and_not_their_near_copies(spark):
+def test_lines_count_documents_whatever_else_they_share(spark):
+    """A menu goes from all pages but the first, whether or not their own lines are alike; copies count once."""
     rng = random.Random(6)
     words = lambda n: ["".join(rng.choices("bcdfghjk", k=7)) for _ in range(n)]
-    menu, first, second = " ".join(words(40)), words(60), words(60)
-    texts = [(i, f"{menu}\n{' '.join(words(3))}", "menu") for i in range(25)]
-    for i in range(100, 400):  # one word differs
-        a, b = first.copy(), second.copy()
-        (a if i % 2 else b)[rng.randrange(60)] = words(1)[0]
-        texts.append((i, f"{' '.join(a)}\n{' '.join(b)}", "copies"))
-    texts += [(i, f"{' '.join(first)}\n{i}", "numbers") for i in range(500, 540)]
+    menu = " ".join(words(40))
+    texts = [(i, f"{menu}\n{words(1)[0]} {words(1)[0]} posted in the daily news section", "alike") for i in range(200)]
+    texts += [(i, f"{menu}\n{' '.join(words(3))}", "different") for i in range(200, 400)]
+    texts += [(i, f"{menu}\n{' '.join(words(3)) if i == 400 else 'one page'}", "copies") for i in range(400, 600)]
     got = quality.quality_verdicts(spark.createDataFrame(texts, "doc_id long, text string, source string")).collect()
-    assert {r.doc_id: r.kept for r in got} == {i: i >= 100 for i, *_ in texts}
-    assert all(r.removed_chars == (len(menu) if r.doc_id < 100 else 0) for r in got)
+    assert {r.doc_id: r.kept for r in got} == {i: i in (0, 200) or i >= 400 for i, *_ in texts}
+    assert all(r.removed_chars == (0 if r.kept else len(menu)) for r in got)
 
 
 def test_kept_documents_lose_their_frequent_lines(spark):
@@ -140,7 +139,7 @@ def test_kept_documents_lose_their_frequent_lines(spark):
     texts = [(i, f"{a}\n\n* Page {i}: Menu!\n{b}\n", "a" if i < 30 else None, 7) for i, (a, b) in own.items()]
     made = spark.createDataFrame([*texts, texts[0], (90, "short", "a", 5)], "doc_id long, text string, source string, n_chars int")
     left = quality.keep_good_documents(made)
-    want = [(i, f"{a}\n\n{b}\n", "a", len(f"{a}\n\n{b}\n")) for i, (a, b) in own.items() if i < 30]
+    want = [(i, f"{a}\n\n{b}\n", "a", len(f"{a}\n\n{b}\n")) if i else texts[0] for i, (a, b) in own.items() if i < 30]
     assert left.schema == made.schema
     assert Counter(map(tuple, left.collect())) == Counter([*want, want[0], *texts[30:]])
 
@@ -160,11 +159,17 @@ def test_shards_are_even_with_a_hot_text(spark):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_word_ids_equal_whole_text_ids(name, monkeypatch):
-    encoder = tokens.WordEncoder(os.path.join(TOKENIZERS, name))
+@pytest.mark.parametrize("plain", [False, True])
+def test_word_ids_equal_whole_text_ids(name, plain, monkeypatch):
+    from tokenizers import Tokenizer
+
+    library, encoder = Tokenizer.from_file(os.path.join(TOKENIZERS, name)), tokens.WordEncoder(os.path.join(TOKENIZERS, name), plain)
+    if plain:
+        library.encode_special_tokens = True
     rng = random.Random(4)
-    marks = [*"aB é.,;!'s \n\t\x1c\x85\xa0 ́İΣ9²中", "'ll", "  ", "<|endoftext|>", "word"]
-    texts = ["".join(rng.choices(marks, k=rng.randint(0, 40))) for _ in range(3000)]
+    marks = [*"aB é.,;!'s \n\t\x1c\x85\xa0 \u0301İΣ9²中", "'ll", "  ", "word"]
+    rare = [*marks * 4, "<|endoftext|>", "<|startoftext|>", "<|EndOfText|>"]
+    texts = ["".join(rng.choices(marks if i % 2 else rare, k=rng.randint(0, 40))) for i in range(3000)]
     for run in (1 << 20, 7):
         monkeypatch.setattr(tokens, "RUN", run)
         for text, code in zip(texts, library.encode_batch_fast(texts, add_special_tokens=False)):
@@ -246,6 +251,26 @@ def test_main_text_of_a_page():
     assert texts[1] == ""
 
 
+def blocks(source: str) -> list[str]:
+    return [text for _, text, _ in html_extract.Page(source).blocks]
+
+
+def test_hidden_elements_hide_only_themselves():
+    assert blocks("<p>a<svg/>b</p><p>c<object data=x />d</p><p>e<svg><text>no</text></svg>f</p>") == ["ab", "cd", "ef"]
+    assert blocks("<title-bar>a</title-bar><title>no</title><p>b <math><mi>x</mi></math></p>") == ["a", "b x"]
+    assert blocks("<script src=x/>no</script><p>a<!-- > no -->b<!doctype x>c 1 < 2 </ d") == ["abc 1 < 2 </ d"]
+    assert blocks("<p>a<!-- never closed <p>no") == ["a"]
+    assert blocks("""<p title="x > y">a</p><p class='b>c</p><p>d</p>""") == ["a", "c", "d"]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a '\"", "<!", "<!-", "</a ", "<svg ", "<a \"b>", "<svg/>", "<"])
+def test_long_pages_of_broken_markup(part):
+    """A megabyte of tags that never end takes about as long as any other page of that size."""
+    start = time.process_time()
+    html_extract.Page("<p>text</p>" + part * ((1 << 20) // len(part)) + '"')
+    assert time.process_time() - start < 5
+
+
 def test_pieces_equal_the_library(tmp_path):
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     model = sentencepiece_codec.PieceModel(path)
