@@ -135,13 +135,15 @@ def temperature_feed(readings: DataFrame, label: str = "Processed Temperature")
 
 
 def committed_feed(messages: DataFrame) -> DataFrame:
-    """'Received (committed) message: <payload>' for each message whose payload is text."""
-    ok = F.col("value").isNull() | F.is_valid_utf8(F.col("value"))
-    return messages.where(ok).select(
-        "partition", "offset",
-        F.concat(F.lit("Received (committed) message: "),
-                 F.coalesce(F.col("value").cast("string"), F.lit("None"))).alias("line"),
-    )
+    """'Received (committed) message: <payload>' for each message; one whose payload isn't text has a problem instead of a line."""
+    bad = ~F.coalesce(F.is_valid_utf8(F.col("value")), F.lit(True))
+    line = F.concat(F.lit("Received (committed) message: "), F.coalesce(F.col("value").cast("string"), F.lit("None")))
+    return messages.select("partition", "offset", F.when(~bad, line).alias("line"), F.when(bad, "invalid_utf8").alias("problem"))
+
+
+def feed_lines(feed: DataFrame) -> DataFrame:
+    """The lines of a committed feed, without the messages that it reports as bad."""
+    return feed.where(F.col("problem").isNull()).drop("problem")
 
 
 def results_feed(messages: DataFrame) -> DataFrame:

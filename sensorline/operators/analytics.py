@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorline.functions.time import (
-    MS_PER_HOUR, MS_PER_MINUTE, floor_ms, trunc_ts_of_ms, utc_day_of_ms, utc_day_of_ts,
+    MS_PER_DAY, MS_PER_HOUR, MS_PER_MINUTE, floor_ms, trunc_ts_of_ms, utc_day_of_ms, utc_day_of_ts,
 )
 from sensorline.operators.alerts import is_alert
-from sensorline.operators.sequences import READING_ORDER, device_series
+from sensorline.operators.sequences import READING_ORDER, device_series, with_neighbours
+
+GRID_BLOCK = 10_000  # slots made at a time
 
 
 def hourly_device_alerts(readings: DataFrame) -> DataFrame:
@@ -68,23 +70,25 @@ def write_minute_downsample(downsampled: DataFrame, path: str, mode: str = "erro
 def regular_grid_fill(readings: DataFrame, slot_ms: int = 15 * MS_PER_MINUTE) -> DataFrame:
     """Each device on a regular UTC grid from its first to last slot, last value carried forward.
 
-    The grid has one row per device and slot, so its size follows the time
-    span, not the reading volume; the forward fill is a window over that grid.
+    Each slot with readings gives its own row and those of the empty slots up to the
+    next one, so the grid is never sorted or held: its rows stream out in blocks,
+    however far apart two readings are.
     """
     s = device_series(readings).withColumn("_slot", floor_ms(F.col("reading_ms"), slot_ms))
     observed = s.groupBy("device_id", "_slot").agg(
         F.count(F.lit(1)).alias("observed"), F.avg(F.col("temperature").cast("double")).alias("_mean")
     )
-    span = observed.groupBy("device_id").agg(F.min("_slot").alias("lo"), F.max("_slot").alias("hi"))
-    grid = span.select("device_id", F.explode(F.sequence("lo", "hi", F.lit(slot_ms))).alias("_slot"))
-    joined = grid.join(observed, on=["device_id", "_slot"], how="left")
-    w = Window.partitionBy("device_id").orderBy("_slot").rowsBetween(Window.unboundedPreceding, 0)
-    return joined.select(
+    spans = with_neighbours(observed.where(F.col("_slot").isNotNull()), ["device_id"], ["_slot"], ["_slot"], MS_PER_DAY, prev=False)
+    last, block = F.coalesce(F.col("next__slot") - slot_ms, F.col("_slot")), slot_ms * GRID_BLOCK
+    blocks = spans.select("*", last.alias("_last"), F.explode(F.sequence("_slot", last, F.lit(block))).alias("_block"))
+    grid = blocks.select("*", F.explode(F.sequence("_block", F.least(F.col("_block") + block - slot_ms, "_last"), F.lit(slot_ms))).alias("_at"))
+    filled = F.col("_at") != F.col("_slot")
+    return grid.select(
         "device_id",
-        F.timestamp_millis("_slot").alias("slot_start"),
-        F.coalesce(F.col("observed"), F.lit(0)).cast("long").alias("observed"),
-        F.last("_mean", ignorenulls=True).over(w).alias("temperature"),
-        F.col("observed").isNull().alias("filled"),
+        F.timestamp_millis("_at").alias("slot_start"),
+        F.when(filled, 0).otherwise(F.col("observed")).cast("long").alias("observed"),
+        F.col("_mean").alias("temperature"),
+        filled.alias("filled"),
     )
 
 

@@ -167,9 +167,10 @@ def sensor_readings(messages: DataFrame) -> DataFrame:
         .when(F.octet_length("value") == 0, F.lit("empty_value"))
         .when(~F.is_valid_utf8(F.col("value")), F.lit("invalid_utf8"))
         .when(p.isNull() | p[J.CORRUPT].isNotNull(), F.lit("not_parsed"))
-        .when(~J.only_whitespace_after_value(text, J.DICT_LITERAL), F.lit("trailing_text"))
+        # Where the first closing brace ends the text, nothing can follow the object, and no other check is needed.
+        .when((F.instr(text, "}") != F.length(F.rtrim(text))) & ~J.only_whitespace_after_value(text, J.DICT_LITERAL), F.lit("trailing_text"))
         # JSON's null belongs to JSON: a literal with single-quoted strings would say None.
-        .when(~J.is_json_object(text) & J.outside_quotes(text).rlike(r"\bnull\b"), F.lit("not_parsed"))
+        .when(F.contains(text, F.lit("null")) & ~J.is_json_object(text) & J.outside_quotes(text).rlike(r"\bnull\b"), F.lit("not_parsed"))
         .when(sid.isNotNull() & ~J.variant_type(sid).isin("STRING", "VOID"), F.lit("bad_field_type"))
     )
     return staged.select(

@@ -63,8 +63,9 @@ def add_once(rows: DataFrame, folder: str, name: str) -> None:
         .write.mode("append").partitionBy("broker_day").parquet(path)
 
 
-def store_messages(messages: DataFrame, folder: str, keep_days: int | None = None) -> None:
-    """Add readings-topic messages to the two tables under folder, parsed once.
+def store_messages(messages: DataFrame, folder: str, keep_days: int | None = None,
+                   names: tuple[str, ...] = (READINGS, QUARANTINE)) -> None:
+    """Add readings-topic messages to the tables under folder (both, or those named), parsed once.
 
     keep_days keeps only that many calendar days, up to the latest broker day seen; later readers
     no longer see older ones, and they aren't parsed.
@@ -85,9 +86,10 @@ def store_messages(messages: DataFrame, folder: str, keep_days: int | None = Non
     rows = first_per_position(classified, row, "_m").select("partition", "offset", "_m.*").withColumn(
         "broker_day", utc_day_of_ts(F.col("broker_time"))).persist(StorageLevel.DISK_ONLY)
     try:
-        good = rows.where(F.col("reason").isNull()).withColumn("repair", F.lit(None).cast("string"))
-        add_once(good, folder, READINGS)
-        add_once(rows.where(bad), folder, QUARANTINE)
+        if READINGS in names:
+            add_once(rows.where(~bad).withColumn("repair", F.lit(None).cast("string")), folder, READINGS)
+        if QUARANTINE in names:
+            add_once(rows.where(bad), folder, QUARANTINE)
     finally:
         rows.unpersist()
 

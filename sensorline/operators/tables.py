@@ -1,22 +1,10 @@
-"""Writers for the tables the jobs maintain: readings, quarantine, side tables, published messages."""
+"""Writers for late readings and published messages."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorline.functions.time import utc_day_of_ts
-from sensorline.operators import ingest
-
-
-def write_ingest(messages: DataFrame, readings_path: str, quarantine_path: str, mode: str = "errorifexists") -> None:
-    """Write the typed readings table and the quarantine, both partitioned by broker day."""
-    readings = ingest.device_readings(messages)
-    readings.withColumn("broker_day", utc_day_of_ts(F.col("broker_time"))).write.mode(mode).partitionBy(
-        "broker_day").parquet(readings_path)
-    bad = ingest.quarantine(messages)
-    bad.write.mode(mode).parquet(quarantine_path)
-
 
 def write_late_readings(split: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Side table of the readings a late-data split marked late."""

@@ -4,18 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorline.operators import alerts, analytics, ingest, notifications, sequences
+from sensorline.operators import alerts, analytics, ingest, notifications, sequences, stored, tables
 from sensorline.plans.common import raw, readings
+from sensorline.session import new_run_dir
 
 
-def device_reading_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Typed device readings with their source position."""
-    return ingest.device_reading_table(raw(spark, base))
+def device_reading_ingest(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Typed device readings with their source position, read back from the stored table.
 
+    Malformed messages go to the quarantine table beside it. Without a folder, fresh tables are
+    filled; in an old one only new messages are added.
+    """
+    folder = folder or new_run_dir(spark, "reading_ingest")
+    stored.store_messages(raw(spark, base), folder)
+    return stored.read_stored(spark, folder, stored.READINGS).where("repair is null").drop("repair", "broker_time", "broker_day")
 
-def message_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Readings-topic messages that are not valid device readings, with one reason each."""
-    return ingest.quarantine(raw(spark, base))
+
+def message_quarantine(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Readings-topic messages that are not valid device readings, with one reason each, read back from the stored quarantine."""
+    folder = folder or new_run_dir(spark, "message_quarantine")
+    stored.store_messages(raw(spark, base), folder, names=(stored.QUARANTINE,))
+    return stored.read_stored(spark, folder, stored.QUARANTINE).drop("broker_time", "broker_day")
 
 
 def schemaless_readback(spark: SparkSession, base: str) -> DataFrame:
@@ -34,8 +43,11 @@ def field_quality_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keyed_reading_publish(spark: SparkSession, base: str) -> DataFrame:
-    """Typed readings as JSON messages keyed by device id."""
-    return alerts.keyed_messages(readings(spark, base))
+    """Typed readings as JSON messages keyed by device id, published to a folder and read back."""
+    topic = new_run_dir(spark, "keyed_readings")
+    messages = alerts.keyed_messages(readings(spark, base))
+    tables.publish_messages(messages, topic)
+    return spark.read.schema(messages.schema).parquet(topic)
 
 
 def results_feed(spark: SparkSession, base: str) -> DataFrame:
@@ -63,8 +75,10 @@ def sliding_temperature_average(spark: SparkSession, base: str) -> DataFrame:
 
 
 def minute_downsample(spark: SparkSession, base: str) -> DataFrame:
-    """One row per device and UTC minute for dashboards and long-term storage."""
-    return analytics.minute_downsample(readings(spark, base))
+    """One row per device and UTC minute for dashboards and long-term storage, stored by day and read back."""
+    table, minutes = new_run_dir(spark, "minutes"), analytics.minute_downsample(readings(spark, base))
+    analytics.write_minute_downsample(minutes, table)
+    return spark.read.schema(minutes.schema).parquet(table).select(*minutes.columns)
 
 
 def regular_grid_fill(spark: SparkSession, base: str) -> DataFrame:

@@ -41,7 +41,7 @@ def temperature_feed(spark: SparkSession, base: str) -> DataFrame:
 
 def committed_feed(spark: SparkSession, base: str) -> DataFrame:
     """'Received (committed) message: <payload>' lines (batch form)."""
-    return alerts.committed_feed(topics.read_committed(*tx(spark, base)))
+    return alerts.feed_lines(alerts.committed_feed(topics.read_committed(*tx(spark, base))))
 
 
 def atomic_publish_frame(spark: SparkSession, base: str) -> DataFrame:

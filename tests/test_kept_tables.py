@@ -238,3 +238,14 @@ def test_a_batch_writes_only_its_own_buckets(spark, tmp_path):
     assert len(folders) == 1 and len([n for n in os.listdir(f"{table}/{folders[0]}") if n.startswith("bucket=")]) == 1
     got = {r.k: r.n for r in keyed_table.read_keyed_table(spark, table, schema).collect()}
     assert got == {f"k{i}": 6 if i == 7 else 1 for i in range(200)}
+
+
+def test_grid_over_a_far_future_reading(spark):
+    """A time in microseconds instead of milliseconds leaves a gap of many slots, which stream out in blocks."""
+    from sensorline.operators import analytics
+
+    start, far = 1_741_000_000_000 // 900_000, 1_741_000_000_000 // 900_000 + 30_000_000
+    rows = [("d", 20.0, 1.0, slot * 900_000 + 5, 0, i) for i, slot in enumerate([start, start + 2, far])]
+    readings = spark.createDataFrame(rows, "deviceId string, temperature float, humidity float, timestamp long, partition int, offset long")
+    got = analytics.regular_grid_fill(readings).agg(F.count("*"), F.sum("observed"), F.max("slot_start").cast("long")).first()
+    assert tuple(got) == (far - start + 1, 3, far * 900)

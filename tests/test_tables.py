@@ -6,19 +6,8 @@ import os
 
 import pytest
 
-from sensorline.operators import analytics, ingest, sequences, tables
-from sensorline.plans.common import raw, readings
-
-
-def test_write_ingest_splits_readings_and_quarantine(spark, sf_small, tmp_path):
-    m = raw(spark, sf_small)
-    rp, qp = str(tmp_path / "readings"), str(tmp_path / "quarantine")
-    tables.write_ingest(m, rp, qp)
-    assert any(n.startswith("broker_day=") for n in os.listdir(rp))
-    assert spark.read.parquet(rp).count() == ingest.device_readings(m).count()
-    assert spark.read.parquet(qp).count() == ingest.quarantine(m).count()
-    with pytest.raises(Exception):
-        tables.write_ingest(m, rp, qp)
+from sensorline.operators import analytics, sequences, tables
+from sensorline.plans.common import readings
 
 
 def test_side_tables_and_downsample_layout(spark, sf_small, tmp_path):
