@@ -45,7 +45,9 @@ PROCESSED_READING = T.StructType([
 ])
 
 # Transaction outcomes written into the transactional topic.
-MARKERS = T.StructType([
+TX_MARKERS = T.StructType([
+    *(field for field in ENVELOPE.fields if field.name in ("topic", "partition", "offset", "timestamp")),
+    T.StructField("producer_id", T.LongType()),
     T.StructField("txn_id", T.LongType()),
     T.StructField("marker", T.StringType()),  # COMMIT or ABORT
 ])

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from sensorline.functions import time as T
 from sensorline.operators import alerts, ingest, sequences
-from sensorline.schemas import ENVELOPE, TX_ENVELOPE
-from sensorline.streaming import jobs
+from sensorline.schemas import ENVELOPE, TX_ENVELOPE, TX_MARKERS
+from sensorline.streaming import jobs, transactions
 
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 DEDUP_HORIZON = "10 minutes"
@@ -64,23 +64,57 @@ def test_infinite_reading_stays_with_its_device(spark):
     assert got[1] == float("inf")
 
 
+def _tx(spark, rows, schema):
+    """Messages (txn, partition, offset, second) or markers (with an outcome) of a made-up topic, as one file."""
+    value = lambda offset: json.dumps({"sensor_id": "a", "temperature": offset}).encode()
+    made = [{"txn_id": r[0], "topic": "t", "partition": r[1], "offset": r[2], "timestamp": START + timedelta(seconds=r[3]), "value": value(r[2]),
+             "marker": r[4] if len(r) > 4 else None} for r in rows]
+    names = set(schema.names)
+    return spark.createDataFrame([{k: v for k, v in row.items() if k in names} for row in made], schema).coalesce(1)
+
+
+def _release(spark, tmp_path, closed=False):
+    source, markers, table, checkpoint = (str(tmp_path / n) for n in ("messages", "markers", "out", "chk"))
+    jobs.run_to_completion([transactions.start_release(spark, source, markers, table, checkpoint, jobs.monitor_lines, "monitor", "1 second",
+                                                       available_now=True, closed=closed)])
+    return sorted(r["offset"] for r in transactions.read_released(spark, table, jobs.monitor_lines).collect())
+
+
 def test_message_waits_for_its_commit_marker(spark, tmp_path):
     """A marker that arrives in a later run releases its message, once."""
-    source, markers, sink, checkpoint = (str(tmp_path / n) for n in ("messages", "markers", "out", "chk"))
-    payload = json.dumps({"sensor_id": "a", "temperature": 7.0}).encode()
-    held = envelopes(spark, [payload], schema=TX_ENVELOPE).withColumn("txn_id", F.lit(1).cast("long"))
-    held.write.parquet(source)
-    marker = lambda txn: spark.createDataFrame([(txn, "COMMIT")], "txn_id long, marker string")
-    marker(9).write.parquet(markers)
-    run = lambda: jobs.run_to_completion([jobs.start_temperature_monitor(
-        spark, source, markers, sink, checkpoint, available_now=True)])
-    run()
-    assert spark.read.schema("line string").parquet(sink).count() == 0
-    marker(1).write.mode("append").parquet(markers)
-    run()
-    assert [r["line"] for r in spark.read.parquet(sink).collect()] == ["Temperature: 7.0"]
-    run()
-    assert spark.read.parquet(sink).count() == 1
+    source, markers = (str(tmp_path / n) for n in ("messages", "markers"))
+    _tx(spark, [(1, 0, 7, 1)], TX_ENVELOPE).write.parquet(source)
+    _tx(spark, [(9, 0, 3, 0, "COMMIT")], TX_MARKERS).write.parquet(markers)
+    assert _release(spark, tmp_path, closed=True) == []
+    _tx(spark, [(1, 0, 8, 2, "COMMIT")], TX_MARKERS).write.mode("append").parquet(markers)
+    assert _release(spark, tmp_path, closed=True) == [7]
+    assert _release(spark, tmp_path, closed=True) == [7]
+
+
+def test_transactions_show_whole_and_leave_no_state(spark, tmp_path):
+    """Messages of one transaction lie in two partitions and two files; its markers are there from the start."""
+    source, markers = (str(tmp_path / n) for n in ("messages", "markers"))
+    _tx(spark, [(1, 0, 13, 5, "COMMIT"), (1, 1, 22, 5, "COMMIT"), (2, 0, 14, 6, "ABORT")], TX_MARKERS).write.parquet(markers)
+    _tx(spark, [(1, 0, 10, 1), (None, 0, 11, 2), (2, 0, 12, 4)], TX_ENVELOPE).write.parquet(source)
+    assert _release(spark, tmp_path) == [11]  # partition 1 has not been read yet
+    _tx(spark, [(1, 1, 20, 3), (1, 1, 21, 4)], TX_ENVELOPE).write.mode("append").parquet(source)
+    assert _release(spark, tmp_path) == [11]  # more of the transaction could follow
+    _tx(spark, [(3, 0, 15, 8), (None, 1, 23, 9)], TX_ENVELOPE).write.mode("append").parquet(source)
+    assert _release(spark, tmp_path) == [10, 11, 20, 21, 23]
+    held = transactions.held_messages(spark, str(tmp_path / "out"))
+    assert [r.offset for r in held.where("marker is null").collect()] == [15]  # the open transaction
+
+
+def test_old_outcomes_are_forgotten(spark, tmp_path):
+    table = str(tmp_path / "table")
+    rows = lambda made: _tx(spark, made, TX_ENVELOPE).withColumn("marker", F.lit(None).cast("string"))
+    ended = _tx(spark, [(1, 0, 2, 2, "COMMIT")], TX_MARKERS)
+    first = rows([(1, 0, 1, 1), (None, 0, 3, 4)]).unionByName(ended, allowMissingColumns=True)
+    for batch_id, batch in enumerate([first, rows([(None, 0, 5, 50)])]):
+        for _ in range(2):  # a replayed batch counts once
+            transactions.release_batch(batch, batch_id, table, jobs.monitor_lines, late_ms=10_000)
+        assert transactions.held_messages(spark, table).count() == 1 - batch_id
+    assert transactions.read_released(spark, table, jobs.monitor_lines).count() == 3
 
 
 def test_alert_pipeline_bounds_its_state(spark, tmp_path):
