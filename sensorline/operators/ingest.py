@@ -130,11 +130,6 @@ def readings_with_field(messages: DataFrame, name: str, convert: Callable[[Colum
     return first_per_position(classified, reading, "_r").select("partition", "offset", "_r.*")
 
 
-def device_reading_table(messages: DataFrame) -> DataFrame:
-    """The typed readings table: partition, offset, deviceId, temperature, humidity, timestamp."""
-    return device_readings(messages).select("partition", "offset", "deviceId", "temperature", "humidity", "timestamp")
-
-
 def quarantine(messages: DataFrame, dedup_horizon: str | None = None, keep_time: bool = False) -> DataFrame:
     """Rejected readings-topic messages, one per position, with the first failing check.
 
