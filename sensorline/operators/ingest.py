@@ -88,6 +88,34 @@ def classify_device_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def _checked_reason(on_error: str) -> Column:
+    """The reason of a classified message; with "fail", any reason stops the job."""
+    reason = F.col("reason")
+    if on_error == "fail":
+        return F.when(
+            reason.isNotNull(),
+            F.raise_error(F.concat(F.lit("malformed device reading ("), reason, F.lit(") at partition "),
+                                   F.col("partition").cast("string"), F.lit(" offset "), F.col("offset").cast("string"))),
+        )
+    if on_error != "reject":
+        raise ValueError("on_error must be 'reject' or 'fail'")
+    return reason
+
+
+def readings_and_rejects(messages: DataFrame, on_error: str = "reject", dedup_horizon: str | None = None) -> DataFrame:
+    """Every message position once, parsed once: a typed reading, or a rejected message with key, value and reason.
+
+    Columns: topic, partition, offset, key, value, reason (the three null for readings), deviceId,
+    temperature, humidity, timestamp (epoch ms), broker_time. on_error and dedup_horizon as in device_readings.
+    """
+    classified = classify_device_messages(messages.select("key", "value", "topic", "partition", "offset", "timestamp"))
+    reason = _checked_reason(on_error)
+    row = F.struct(F.when(reason.isNotNull(), F.col("key")).alias("key"), F.when(reason.isNotNull(), F.col("value")).alias("value"),
+                   reason.alias("reason"), "deviceId", "temperature", "humidity", F.col("reading_ms").alias("timestamp"),
+                   F.col("timestamp").alias("broker_time"))
+    return first_per_position(classified, row, "_m", dedup_horizon=dedup_horizon).select("topic", "partition", "offset", "_m.*")
+
+
 def device_readings(messages: DataFrame, on_error: str = "reject", dedup_horizon: str | None = None) -> DataFrame:
     """Valid device readings, one per message position, with the envelope kept.
 
@@ -99,15 +127,7 @@ def device_readings(messages: DataFrame, on_error: str = "reject", dedup_horizon
     classified = classify_device_messages(
         messages.select("key", "value", "topic", "partition", "offset", "timestamp")
     )
-    reason = F.col("reason")
-    if on_error == "fail":
-        reason = F.when(
-            reason.isNotNull(),
-            F.raise_error(F.concat(F.lit("malformed device reading ("), reason, F.lit(") at partition "),
-                                   F.col("partition").cast("string"), F.lit(" offset "), F.col("offset").cast("string"))),
-        )
-    elif on_error != "reject":
-        raise ValueError("on_error must be 'reject' or 'fail'")
+    reason = _checked_reason(on_error)
     reading = F.when(reason.isNull(), F.struct(
         "key", F.col("timestamp").alias("broker_time"), "deviceId", "temperature", "humidity",
         F.col("reading_ms").alias("timestamp"),

@@ -19,7 +19,6 @@ from sensorline.functions import fs
 from sensorline.functions.time import utc_day_of_ts
 from sensorline.operators import ingest
 from sensorline.operators.repair import repaired
-from sensorline.sources.topics import first_per_position
 
 READINGS, QUARANTINE = "readings", "quarantine"
 COLUMNS = {
@@ -79,12 +78,8 @@ def store_messages(messages: DataFrame, folder: str, keep_days: int | None = Non
         if first != kept_from(spark, folder):
             fs.write_text(spark, os.path.join(folder, RETENTION, first.isoformat()), "")
         messages = messages.where(F.col("timestamp") >= F.lit(f"{first.isoformat()} 00:00:00+00:00").cast("timestamp"))
-    classified = ingest.classify_device_messages(messages.select("key", "value", "topic", "partition", "offset", "timestamp"))
     bad = F.col("reason").isNotNull()
-    row = F.struct(F.when(bad, F.col("key")).alias("key"), F.when(bad, F.col("value")).alias("value"), "reason", "deviceId",
-                   "temperature", "humidity", F.col("reading_ms").alias("timestamp"), F.col("timestamp").alias("broker_time"))
-    rows = first_per_position(classified, row, "_m").select("partition", "offset", "_m.*").withColumn(
-        "broker_day", utc_day_of_ts(F.col("broker_time"))).persist(StorageLevel.DISK_ONLY)
+    rows = ingest.readings_and_rejects(messages).withColumn("broker_day", utc_day_of_ts(F.col("broker_time"))).persist(StorageLevel.DISK_ONLY)
     try:
         if READINGS in names:
             add_once(rows.where(~bad).withColumn("repair", F.lit(None).cast("string")), folder, READINGS)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorline.operators import analytics, fleet, registry
+from sensorline.operators import analytics, fleet, incidents, registry
 from sensorline.plans.common import devices, raw, readings, sites, tickets
 
 
@@ -18,6 +20,16 @@ def site_peer_deviation(spark: SparkSession, base: str) -> DataFrame:
     return registry.site_peer_deviation(analytics.daily_device_stats(readings(spark, base)), devices(spark, base))
 
 
+def site_heat_incidents(spark: SparkSession, base: str, hold_ms: int = 3_600_000, min_devices: int = 3) -> DataFrame:
+    """Times when at least min_devices devices of one site were in alert together."""
+    return incidents.site_heat_incidents(readings(spark, base), devices(spark, base), hold_ms, min_devices)
+
+
+def alert_threshold_tuning(spark: SparkSession, base: str, thresholds: Sequence[float] = incidents.HALF_DEGREES) -> DataFrame:
+    """Alerts and announced overheating tickets at each candidate for the alert threshold."""
+    return incidents.alert_threshold_tuning(readings(spark, base), tickets(spark, base), thresholds)
+
+
 def site_model_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Alert counts by site and model with per-site subtotals and a grand total."""
     return registry.site_model_rollup(readings(spark, base), devices(spark, base))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorline.operators import hourly, stored
+from sensorline.operators import hourly, repartition, stored
 from sensorline.plans.common import raw
 from sensorline.session import new_run_dir
 
@@ -28,6 +28,11 @@ def quarantine_repair(spark: SparkSession, base: str, folder: str | None = None)
         "partition", "offset", "deviceId", "temperature", "humidity", "timestamp", "repair")
 
 
+def topic_repartition(spark: SparkSession, base: str, table: str | None = None, partitions: int = 12) -> DataFrame:
+    """The readings topic copied to another number of partitions, with each message's old and new position."""
+    return repartition.repartition_topic(raw(spark, base), table or new_run_dir(spark, "repartitioned"), partitions)
+
+
 def late_hour_corrections(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
     """Every change that a broker day made to hours of the hourly device table published before it."""
     table = table or new_run_dir(spark, "hourly_devices")

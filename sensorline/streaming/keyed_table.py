@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorline.functions import fs
+from sensorline.streaming.batch_table import pass_over
 
 BUCKETS = 64
 RECORDS = "_buckets"
@@ -46,6 +47,7 @@ def apply_batch(update: DataFrame, batch_id: int, table: str, key: str, merge: C
     """Merge a batch's rows into the buckets that hold their keys; a batch that was applied before is skipped."""
     spark = update.sparkSession
     if fs.exists(spark, os.path.join(table, RECORDS, str(batch_id))):
+        pass_over(update)
         return
     bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
     update = update.persist()

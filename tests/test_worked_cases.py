@@ -121,11 +121,10 @@ def test_alert_pipeline_bounds_its_state(spark, tmp_path):
     """With a horizon, positions older than it leave the deduplication state of both outputs."""
     source = str(tmp_path / "in")
     good = b'{"deviceId":"a","temperature":1.0,"humidity":1.0,"timestamp":5}'
-    args = [spark, source, *(str(tmp_path / n) for n in ("out", "bad", "chk"))]
+    args = [spark, source, *(str(tmp_path / n) for n in ("out", "chk"))]
     for start in (0, 10_000, 20_000):
         envelopes(spark, [good, b"broken"], start).write.mode("append").parquet(source)
-        queries = jobs.start_alert_pipeline(*args, available_now=True, dedup_horizon=DEDUP_HORIZON)
-        jobs.run_to_completion(queries)
-    for query in queries:
-        state = query.lastProgress["stateOperators"][0]
-        assert state["numRowsTotal"] <= 4, state  # of the 6 positions seen
+        query = jobs.start_alert_pipeline(*args, available_now=True, dedup_horizon=DEDUP_HORIZON)
+        jobs.run_to_completion([query])
+    state = query.lastProgress["stateOperators"][0]
+    assert state["numRowsTotal"] <= 4, state  # of the 6 positions seen
