@@ -24,7 +24,8 @@ from sensorline.session import table_path
 
 SEED = 42
 BLOCKS = 5
-SLAB = 1 << 16  # rows compared together, or one bucket if that is larger
+SLAB = 1 << 16  # rows compared together
+PART = 1 << 15  # a bucket with more fingerprints is compared in parts of about this many
 FULL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -130,11 +131,13 @@ def grouped_within(prints: np.ndarray, bucket_end: np.ndarray, radius: int) -> n
     return label
 
 
-def near_links(prints: DataFrame, radius: int, blocks: int = BLOCKS) -> DataFrame:
+def near_links(prints: DataFrame, radius: int, blocks: int = BLOCKS, part: int = PART) -> DataFrame:
     """Links (a, b) that connect every two distinct fingerprints within radius bits, directly or by a path.
 
     prints has one column, print, without repeats. Each bucket gives at most one
-    link per fingerprint, however many pairs are near.
+    link per fingerprint, however many pairs are near. A bucket above `part`
+    fingerprints is cut into parts, and each two parts are compared in a group of
+    their own, so every pair still meets and no task holds a whole large bucket.
     """
     edges = [64 * i // blocks for i in range(blocks + 1)]
     block = [(1 << edges[i + 1]) - (1 << edges[i]) for i in range(blocks)]
@@ -142,11 +145,11 @@ def near_links(prints: DataFrame, radius: int, blocks: int = BLOCKS) -> DataFram
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty((3, 0), np.int64)
+        held = np.empty((4, 0), np.int64)
         for batch in batches:
-            held = np.concatenate([held, np.stack([batch[c].to_numpy() for c in ("choice", "bits", "print")])], axis=1)
+            held = np.concatenate([held, np.stack([batch[c].to_numpy() for c in ("choice", "bits", "parts", "print")])], axis=1)
             if held.shape[1] >= SLAB:
-                last = np.flatnonzero((held[:2] != held[:2, -1:]).any(axis=0))
+                last = np.flatnonzero((held[:3] != held[:3, -1:]).any(axis=0))
                 whole = int(last[-1]) + 1 if len(last) else 0
                 yield from links_of(held[:, :whole])
                 held = held[:, whole:]
@@ -155,21 +158,28 @@ def near_links(prints: DataFrame, radius: int, blocks: int = BLOCKS) -> DataFram
     def links_of(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
         if not rows.shape[1]:
             return
-        ends = np.append(np.flatnonzero((rows[:2, 1:] != rows[:2, :-1]).any(axis=0)) + 1, rows.shape[1])
+        ends = np.append(np.flatnonzero((rows[:3, 1:] != rows[:3, :-1]).any(axis=0)) + 1, rows.shape[1])
         sizes = np.diff(ends, prepend=0)
         crowded = np.repeat(sizes > 1, sizes)
         if not crowded.any():
             return
-        found, sizes = np.ascontiguousarray(rows[2, crowded]), sizes[sizes > 1]
+        found, sizes = np.ascontiguousarray(rows[3, crowded]), sizes[sizes > 1]
         label = grouped_within(found.view(np.uint64), np.repeat(np.cumsum(sizes), sizes), radius)
         moved = np.flatnonzero(label != np.arange(len(label)))
         yield pa.RecordBatch.from_arrays([pa.array(found[moved]), pa.array(found[label[moved]])], names=["a", "b"])
 
     keyed = prints.select("print", F.posexplode(F.array(*[F.col("print").bitwiseAND(F.lit(m)) for m in signed]))
                           .alias("choice", "bits"))
+    keys = ["choice", "bits"]
+    large = staged(keyed.groupBy(*keys).count().filter(F.col("count") > part)
+                   .select(*keys, F.ceil(F.col("count") / part).alias("n")), "large-buckets")
+    own = F.pmod(F.xxhash64("print"), F.col("n"))
+    pairs = F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda other: F.least(own, other) * F.col("n") + F.greatest(own, other))
+    grouped = keyed.join(large, keys, "left").withColumn("parts", F.explode(F.coalesce(pairs, F.array(F.lit(0).cast("bigint")))))
+    keys.append("parts")
     return (
-        keyed.select(F.col("choice").cast("bigint"), "bits", "print")
-        .repartition("choice", "bits").sortWithinPartitions("choice", "bits")
+        grouped.select(F.col("choice").cast("bigint"), "bits", "parts", "print")
+        .repartition(*keys).sortWithinPartitions(*keys)
         .mapInArrow(linked, "a bigint, b bigint")
     )
 
