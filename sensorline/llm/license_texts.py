@@ -1,4 +1,4 @@
-"""Texts of common short software licences, by SPDX identifier, without their copyright lines."""
+"""Common software licences by SPDX identifier: short ones by text, without copyright lines, and long ones by digest."""
 
 AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
 WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
@@ -63,3 +63,19 @@ TEXTS = {
     "MIT-0": f"{MIT_GRANT}.\n\n{AS_IS}",
     "Zlib": ZLIB,
 }
+
+#: SHA-256 of the canonical form of longer licence texts, as licenses.canonical gives it.
+LONG_TEXT_DIGESTS = {
+    "Apache-2.0": "6b9c0a508f0873e86bb6307ecc328929a36c0b5e583a91c4198c09fd11227101",
+    "CC0-1.0": "1bb8acd63f92a494ce27493757580ec7bd976349bad10bf0bb1d70a5bc8aa8f6",
+    "GFDL-1.2": "2c18437590c7e6596b330a5ec0f77aeac45355be4fbe94b964a5c62c763877aa",
+    "GFDL-1.3": "8ce54c1a392cd6703aadca814a8cedb7726a15059810c105f3aa8c3f609372aa",
+    "GPL-1.0": "3f1f6dbb5ee05700bcebfb3614340969a46f46e3403e82923c222005441cc60f",
+    "GPL-2.0": "ae5f3d1d1e05b9f2e3bbb7eb37a3faf1ee43b4939ca46f82402c02b425836ed4",
+    "GPL-3.0": "9dfb92e0e8cef27a41d45a5d92081d7dc1f5d6d0f21e8adafa23d70dc75ff72a",
+    "LGPL-2.0": "98cac4d767ddf97e014252e6dcd007f88aaae7232b19303fb839d7cf5eaa2b82",
+    "LGPL-2.1": "41f721de26ab93a7d2b70e9b09970b3faddd36ee4810155f36378feba8aeb55b",
+    "LGPL-3.0": "2d726ace9c4aef092a31bb2907fe7efe35cc99e5724659784f77d45c734b4fdd",
+    "MPL-1.1": "3dffb0cfc9339fdfa39e191013865d5248f19701485f642066163c6f56d76106",
+    "MPL-2.0": "1e1172c90743f1df33427f8bb95d8f00a922e7f8f41a83cd9b1590ffec1728d9",
+}

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from sensorline.llm.license_texts import TEXTS
+from sensorline.llm.license_texts import LONG_TEXT_DIGESTS, TEXTS
 
 #: A line that only names the licence or its copyright holders; it differs from copy to copy.
 COPYRIGHT_LINE = (r"(?im)^[^\p{L}\p{N}\n]*(?:(?:portions\s+)?copyright\s*(?:\(c\)|©|\d|<|\[|by\b|holders?:).*"
@@ -37,10 +37,15 @@ def canonical(text: Column) -> Column:
     return F.trim(plain)
 
 
-def known_digests(spark: SparkSession, texts: dict[str, str] = TEXTS) -> DataFrame:
-    """(license, digest) of known licence texts; different names for one digest give the first name."""
-    known = spark.createDataFrame(sorted(texts.items()), "license string, text string")
-    return known.groupBy(F.sha2(canonical(F.col("text")), 256).alias("digest")).agg(F.min("license").alias("license"))
+def known_digests(spark: SparkSession, texts: dict[str, str] = TEXTS, digests: dict[str, str] = LONG_TEXT_DIGESTS) -> DataFrame:
+    """(license, digest) of known licences, given by text or by the digest of the canonical text.
+
+    Different names for one digest give the first name.
+    """
+    known = spark.createDataFrame(sorted(texts.items()), "license string, text string") \
+        .select("license", F.sha2(canonical(F.col("text")), 256).alias("digest"))
+    known = known.union(spark.createDataFrame(sorted(digests.items()), known.schema))
+    return known.groupBy("digest").agg(F.min("license").alias("license"))
 
 
 def licensed(docs: DataFrame, known: DataFrame) -> DataFrame:

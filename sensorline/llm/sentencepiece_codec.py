@@ -53,6 +53,8 @@ class PieceModel:
         self.ids = {p.id_to_piece(i): i for i in plain}
         self.score = {p.id_to_piece(i): p.get_score(i) for i in plain}
         self.bytes = {int(p.id_to_piece(i)[3:5], 16): i for i in range(n) if p.is_byte(i)}
+        self.texts = {i: piece.replace(MARK, " ").encode() for piece, i in self.ids.items()}
+        self.texts |= {i: bytes([b]) for b, i in self.bytes.items()} | {p.unk_id(): p.decode([p.unk_id()]).encode()}
         self.longest = max(map(len, self.ids))
         self.unknown_score = min(self.score.values()) - UNKNOWN_PENALTY
         self.words = next((words for seam, words in SEAMS if not any(map(seam.search, self.ids))), None)
@@ -161,11 +163,7 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids: pieces joined, runs of bytes read as UTF-8, space marks as spaces."""
-        table = worker_cached("piece-bytes", dict)
-        if not table:
-            table.update({i: piece.replace(MARK, " ").encode() for piece, i in self.ids.items()})
-            table.update({i: bytes([b]) for b, i in self.bytes.items()})
-        text = b"".join(map(table.get, ids.tolist())).decode("utf-8", "replace")
+        text = b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")
         return text[1:] if text.startswith(" ") else text  # the mark that encoding puts first
 
 

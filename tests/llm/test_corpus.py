@@ -94,6 +94,17 @@ def test_bit_sliced_links_match_brute_force():
         assert (label == want).all()
 
 
+def test_large_buckets_are_compared_in_parts(spark):
+    rng = np.random.default_rng(8)
+    prints = np.unique(np.concatenate([np.uint64(7) << np.uint64(40) | rng.integers(0, 1 << 14, 900, np.uint64), rng.integers(0, 1 << 63, 300, np.uint64)]))
+    table = spark.createDataFrame([(int(p),) for p in prints.view(np.int64)], "print long").repartition(3)
+    roots = []
+    for part in (50, 1 << 15):
+        joined = {r.node: r.root for r in connected_components(simhash.near_links(table, 3, part=part)).collect()}
+        roots.append({p: joined.get(p, p) for p in prints.view(np.int64).tolist()})
+    assert roots[0] == roots[1] and len(set(roots[0].values())) < len(prints)
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (5, 5)], "a long, b long")
     assert {r.node: r.root for r in connected_components(edges).collect()} == {**{i: 0 for i in range(1, 61)}, 101: 100}
@@ -158,6 +169,19 @@ def test_shards_are_even_with_a_hot_text(spark):
     assert len(held) == 8 and max(held) < 1.05 * sum(held) / 8
 
 
+def test_equal_texts_share_a_shard(spark):
+    """Groups of up to half a shard, very many empty texts, and others around them."""
+    group = F.col("id") % 40
+    made = spark.range(60_000).select(F.col("id").alias("doc_id"), F.when(group < 8, F.concat(F.repeat(F.lit("copy "), 9), group))
+                                      .when(group < 20, "").otherwise(F.concat(F.lit("a text of its own "), F.sha1(F.col("id").cast("string")))).alias("text"))
+    placed = sharding.sharded(made, shards=8).join(made, "doc_id").cache()
+    held = [r.n for r in placed.groupBy("shard").agg(F.sum("size").alias("n")).collect()]
+    assert len(held) == 8 and max(held) < 1.05 * sum(held) / 8 and min(held) > 0.95 * sum(held) / 8
+    assert placed.groupBy("text").agg(F.count_distinct("shard").alias("n")).filter("n > 1").count() == 0
+    slots = placed.groupBy("shard").agg(F.count("*").alias("n"), F.count_distinct("slot").alias("d"), F.max("slot").alias("last")).collect()
+    assert all(r.n == r.d == r.last + 1 for r in slots)
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @pytest.mark.parametrize("plain", [False, True])
 def test_word_ids_equal_whole_text_ids(name, plain, monkeypatch):
@@ -287,6 +311,7 @@ def test_pieces_equal_the_library(tmp_path):
     (tmp_path / "u.model").write_bytes(open(path, "rb").read() + b"\x12\x02\x18\x01")
     unigram = sentencepiece_codec.PieceModel(str(tmp_path / "u.model"), unigram=True)
     score = lambda ids: sum(unigram.processor.get_score(i) for i in ids)
+    assert unigram.decode(np.array([unigram.processor.unk_id()])) == model.processor.decode([model.processor.unk_id()]).lstrip(" ")
     for text in ("the thing in the nation", "aaaa tthheeing ationing", "hello worldly things"):
         assert score(unigram.encode(text).tolist()) >= score(unigram.processor.encode(text)) - 1e-3
 
@@ -298,6 +323,14 @@ def test_license_copies(spark):
     assert found == {**dict(enumerate(TEXTS)), 100: None, 101: None, 102: None}
 
 
+@pytest.mark.skipif(not os.path.isdir("/usr/share/common-licenses"), reason="needs the system's licence texts")
+def test_long_licenses(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "MPL-2.0": "MPL-2.0"}
+    made = [(i, open(f"/usr/share/common-licenses/{f}", encoding="utf-8").read().upper().replace("\n", "\r\n ")) for i, f in enumerate(files)]
+    found = licenses.licensed(spark.createDataFrame(made, "doc_id long, text string"), licenses.known_digests(spark)).collect()
+    assert {r.doc_id: r.license for r in found} == dict(enumerate(files.values()))
+
+
 def test_fingerprint_of_words():
     hashes = [xxhash.xxh64_intdigest(s, 42) for s in (b"a b c", b"b c d")]
     want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > 2)
