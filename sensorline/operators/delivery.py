@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,43 +65,60 @@ def compacted_topic(messages: DataFrame) -> DataFrame:
     )
 
 
+def _originals(width: int):
+    """Search of each copy's original, for copies in order of offset, group by group.
+
+    Earlier copies of the same time bucket can only be too late, and those of the
+    bucket before only too early. So a copy is forgotten once a newer one of its
+    bucket suits every retry that it suits itself.
+    """
+    def run(batches):
+        for pdf in batches:
+            found = []
+            for first, own, partition, offset, at in pdf.itertuples(index=False, name=None):
+                if first:
+                    here, before, before_times = [], [], []  # before_times: negated, so that they ascend
+                if not own:
+                    while before and before_times[-1] >= -at:
+                        before.pop(), before_times.pop()
+                    before.append((offset, at))
+                    before_times.append(-at)
+                    continue
+                while here and here[-1][1] > at:
+                    here.pop()
+                recent = bisect_right(before_times, width - at)
+                if originals := here[-1:] + before[max(recent - 1, 0):recent]:
+                    original, sent = max(originals)
+                    found.append((partition, offset, original, (at - sent) // 1000))
+                here.append((offset, at))
+            yield pd.DataFrame(found, columns=["partition", "offset", "original_offset", "delay_ms"])
+    return run
+
+
 def retry_duplicates(messages: DataFrame, within_ms: int = 60_000) -> DataFrame:
     """Retry copies: the same key and payload again in the same partition within a minute.
 
     The original is the copy with the greatest earlier offset whose broker time
     is at most within_ms before, and not after, that of the retry. Copies of one
     payload are compared within broker-time buckets as wide as the retry window;
-    each bucket also holds the previous bucket's copies as context. As a rule
-    the copy just before is the original. Only where it isn't, although another
-    earlier copy is recent enough (broker time ran backwards), are they searched.
+    each bucket also holds the previous bucket's copies as context. Only payloads
+    with several copies there are searched, in one pass in order of offset.
     """
     width = within_ms * 1000
-    m = distinct_positions(
-        messages.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
-            "topic", "partition", "offset", "timestamp", "key", "value"
-        )
-    ).select("topic", "partition", "offset", F.unix_micros("timestamp").alias("_t"),
-             F.sha2(F.concat(F.encode(F.octet_length("key").cast("string"), "UTF-8"), F.lit(b":"), "key", "value"), 256).alias("_copy"))
-    m = m.withColumn("_b", F.floor(F.col("_t") / F.lit(width)).cast("long"))
-    own = m.withColumn("_own", F.lit(True))
-    copies = own.unionByName(m.withColumn("_b", F.col("_b") + 1).withColumn("_own", F.lit(False)))
+    payload = F.sha2(F.concat(F.encode(F.octet_length("key").cast("string"), "UTF-8"), F.lit(b":"), "key", "value"), 256)
+    sent = messages.where(F.col("key").isNotNull() & F.col("value").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "topic", "partition", "offset", F.unix_micros("timestamp").alias("_t"), payload.alias("_copy"))
+    bucket = F.floor(F.col("_t") / F.lit(width)).cast("long")
     group = ["topic", "partition", "_copy", "_b"]
+    # Copies of a position are identical, so they share a group and are dropped there.
+    copies = sent.select("*", F.explode(F.array(F.struct(bucket.alias("_b"), F.lit(True).alias("_own")),
+                                                F.struct((bucket + 1).alias("_b"), F.lit(False).alias("_own")))).alias("_in")) \
+        .select("topic", "partition", "_copy", "_in.*", "offset", "_t").repartition(*group).dropDuplicates([*group, "offset"])
     w = Window.partitionBy(*group).orderBy("offset")
-    seen = copies.select(
-        *group, "offset", "_t", "_own", F.lag("offset").over(w).alias("original_offset"), F.lag("_t").over(w).alias("_pt"),
-        F.max("_t").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_latest"),
-    ).where(F.col("_own") & (F.col("_latest") >= F.col("_t") - width))
-    near = (F.col("_t") - F.col("_pt")).between(0, width)
-    earlier = copies.select(*group, F.col("offset").alias("_o"), F.col("_t").alias("_ot"))
-    searched = (
-        seen.where(~near).select(*group, "offset", "_t").join(earlier, group)
-        .where((F.col("_o") < F.col("offset")) & (F.col("_t") - F.col("_ot")).between(0, width))
-        .groupBy("topic", "partition", "offset", "_t").agg(F.max(F.struct("_o", "_ot")).alias("_found"))
-        .select("partition", "offset", F.col("_found._o").alias("original_offset"), "_t", F.col("_found._ot").alias("_pt"))
-    )
-    found = seen.where(near).select("partition", "offset", "original_offset", "_t", "_pt").unionByName(searched)
-    return found.select("partition", "offset", "original_offset",
-                        F.floor((F.col("_t") - F.col("_pt")) / F.lit(1000)).cast("long").alias("delay_ms"))
+    several = copies.select("*", F.lag("offset").over(w).isNull().alias("_first"), F.lead("offset").over(w).isNull().alias("_last")) \
+        .where(~(F.col("_first") & F.col("_last")))
+    return several.sortWithinPartitions(*group, "offset").select("_first", "_own", "partition", "offset", "_t") \
+        .mapInPandas(_originals(width), "partition int, offset long, original_offset long, delay_ms long")
 
 
 def _successful_reports(send_log: DataFrame) -> DataFrame:
