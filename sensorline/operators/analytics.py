@@ -122,13 +122,12 @@ def humidity_temperature_correlation(readings: DataFrame, min_pairs: int = 10) -
         F.col("humidity").cast("double").alias("h"),
     )
     g = s.groupBy("device_id").agg(
-        F.count(F.lit(1)).alias("pairs"), F.corr("t", "h").alias("_r"),
-        F.var_pop("t").alias("_vt"), F.var_pop("h").alias("_vh"),
+        F.count(F.lit(1)).alias("pairs"), F.covar_pop("t", "h").alias("_c"),
+        F.stddev_pop("t").alias("_st"), F.stddev_pop("h").alias("_sh"),
     )
+    # Spark's own corr fails for a constant series, as it divides by zero.
     return g.where(F.col("pairs") >= min_pairs).select(
-        "device_id", "pairs",
-        F.when((F.col("_vt") > 0) & (F.col("_vh") > 0), F.col("_r")).alias("correlation"),
-    )
+        "device_id", "pairs", F.try_divide(F.try_divide("_c", "_st"), "_sh").alias("correlation"))
 
 
 def temperature_zscore_anomalies(readings: DataFrame, threshold: float = 4.0, min_readings: int = 30) -> DataFrame:

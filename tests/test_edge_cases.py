@@ -10,7 +10,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from sensorline.operators import alerts, ingest
+from sensorline.operators import alerts, analytics, ingest
 from sensorline.schemas import ENVELOPE, TX_ENVELOPE
 
 
@@ -181,3 +181,10 @@ def test_payload_profile_counts_last_type_of_repeated_name(spark):
     texts = ['{"a":1,"a":"x"}', '{"a":true,"b":[1]}', '{"c":null} junk']
     got = {(r.field_name, r.json_type): r.messages for r in ingest.payload_schema_profile(envelopes(spark, texts)).collect()}
     assert got == {("a", "string"): 1, ("a", "boolean"): 1, ("b", "array"): 1}
+
+
+def test_correlation_is_null_for_a_constant_series(spark):
+    rows = [("still", 20.0 + i, 50.0) for i in range(12)] + [("falling", 20.0 + i, 50.0 - i) for i in range(12)]
+    readings = spark.createDataFrame(rows, "deviceId string, temperature float, humidity float")
+    got = {r.device_id: r.correlation for r in analytics.humidity_temperature_correlation(readings).collect()}
+    assert got == {"still": None, "falling": pytest.approx(-1.0)}
