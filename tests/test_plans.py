@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.sql import functions as F
+
+from sensorline import session
 from sensorline.operators import backfill
 from sensorline.plans import reading_jobs, stream_jobs, transaction_jobs
 from sensorline.session import load
@@ -57,3 +60,10 @@ def test_partition_level_orderings_are_split_by_offset_range(spark, sf_small):
         windows = text.split("windowspecdefinition(")[1:]
         assert windows
         assert any("_bucket" in w.split("specifiedwindowframe")[0] for w in windows)
+
+
+def test_large_row_groups_are_spread_over_small_tasks(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100, raising=False)
+    raw = load(spark, sf_small, "raw_messages")
+    sizes = raw.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert sizes.sum() == spark.read.parquet(f"{sf_small}/raw_messages.parquet").count() and sizes.max() < 200
