@@ -99,12 +99,10 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACIT
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(capacity, TaskContext.get().partitionId() << 40)
-        for batch in batches:
-            texts = (text.as_py() for text in batch["text"])
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded(texts, tokenizer, end_id)):
-                packer.add(doc_id, ids)
-                if len(packer.rows) >= ROWS:
-                    yield rows_of(packer)
+        for doc_id, ids in encoded(batches, tokenizer, end_id):
+            packer.add(doc_id, ids)
+            if len(packer.rows) >= ROWS:
+                yield rows_of(packer)
         packer.finish()
         yield rows_of(packer)
 

@@ -133,17 +133,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str)
         if first is None:
             return
         bits = max(end_id, word_encoder(tokenizer).vocabulary - 1).bit_length()
-
-        def documents():
-            for batch in chain([first], batches):
-                texts = (text.as_py() for text in batch["text"])
-                yield from zip(batch["doc_id"].to_pylist(), encoded(texts, tokenizer, end_id))
-
         fs, root = filesystem(folder)
         fs.create_dir(root)
         name = attempt_name("tokens", ".bin")
         with fs.open_output_stream(f"{root}/{name}") as out:
-            n_docs, n_ids = write_tokens(out, documents(), bits)
+            n_docs, n_ids = write_tokens(out, encoded(chain([first], batches), tokenizer, end_id), bits)
         yield pa.RecordBatch.from_pydict(
             {"part": [TaskContext.get().partitionId()], "file": [f"{folder}/{name}"], "n_docs": [n_docs], "n_ids": [n_ids]})
 

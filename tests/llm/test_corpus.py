@@ -10,8 +10,10 @@ import random
 import re
 import time
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -200,6 +202,33 @@ def test_word_ids_equal_whole_text_ids(name, plain, monkeypatch):
             assert encoder.ids(text).tolist() == code.ids, text
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_rows_encoded_together(name, monkeypatch):
+    """Ids equal the library's, and words of letters, punctuated or not, skip its slow splitting of texts."""
+    path = os.path.join(TOKENIZERS, name)
+    encoder = tokens.WordEncoder(path)
+    monkeypatch.setattr(tokens, "word_encoder", lambda path: encoder)
+    rng = random.Random(5)
+    marks = [*"aBé.,;!#'_ \n\t\x1c\x85\xa0\u0301İΣ9²中", *[" "] * 20, "\n ", "word", "Éa", "don't", "$$$"]
+    texts = ["".join(rng.choices(marks, k=rng.randint(0, 30))) for _ in range(3000)] + ["", None, "a <|endoftext|> b", "a" * 200 + " b\nc" * 50]
+
+    def encoded(texts):
+        rows = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(len(texts))), "text": pa.array(texts, pa.string())})
+        return [(i, ids.tolist()) for i, ids in tokens.encoded(iter([rows]), path, 2)]
+
+    want = [[*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+    for run, remembered in ((1 << 20, 500_000), (20, 50)):
+        monkeypatch.setattr(tokens, "RUN", run)
+        monkeypatch.setattr(tokens, "REMEMBERED", remembered)
+        assert encoded(texts) == list(enumerate(want))
+
+    encoder = tokens.WordEncoder(path)
+    library, split = encoder.tokenizer, []
+    encoder.tokenizer = SimpleNamespace(encode_batch_fast=lambda part, **how: split.extend(part) or library.encode_batch_fast(part, **how))
+    encoded(["Some words, été (noted) twice*** here", "some words. été"])
+    assert not [word for word in split if word.strip().isalpha()]
+
+
 @pytest.mark.parametrize("bits", [1, 7, 15, 16, 17, 31])
 def test_token_file_round_trip(bits, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK", 64)
